@@ -9,8 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmetrics.operators import aggregates, ranking
-from salesmetrics.sources.tables import read_sales
+from salesmetrics.operators import aggregates, profile, projections, ranking, timeseries
+from salesmetrics.sources.tables import read_sales, read_table
+
+# Cost ratio used when recomputing line prices (middle of the usual 0.55-0.75 range).
+DEFAULT_COST_RATIO = "0.65"
+# Category shown by the explorer job.
+EXPLORER_CATEGORY = "Phones"
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +122,101 @@ def dimension_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_frequent_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.most_frequent_category(_sales(spark, data_dir))
+
+
+# ---------------------------------------------------------------- row derivations
+
+
+def derive_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return projections.derive_pricing(_sales(spark, data_dir), DEFAULT_COST_RATIO)
+
+
+def derive_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return projections.derive_calendar(_sales(spark, data_dir))
+
+
+def seasonal_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return projections.seasonal_quantity(_sales(spark, data_dir))
+
+
+def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return projections.parse_dates(_sales(spark, data_dir))
+
+
+def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return projections.complete_cases(_sales(spark, data_dir))
+
+
+def explore_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return projections.explore_category(_sales(spark, data_dir), EXPLORER_CATEGORY, limit=100)
+
+
+def enrich_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return projections.enrich_lookup(
+        _sales(spark, data_dir),
+        read_table(spark, data_dir, "city_regions"),
+        read_table(spark, data_dir, "product_catalog"),
+    )
+
+
+# ---------------------------------------------------------------- time series
+
+
+def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.monthly_series(_sales(spark, data_dir))
+
+
+def monthly_series_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.monthly_series_by_region(_sales(spark, data_dir))
+
+
+def trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.trend_forecast(_sales(spark, data_dir), horizon=3, band=0.10)
+
+
+def trend_forecast_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.trend_forecast_by_category(_sales(spark, data_dir), horizon=3, band=0.10)
+
+
+def run_rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.run_rate_forecast(_sales(spark, data_dir))
+
+
+def monthly_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.monthly_satisfaction(_sales(spark, data_dir))
+
+
+def monthly_target_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.monthly_target_status(_sales(spark, data_dir), timeseries.DEFAULT_MONTHLY_TARGET)
+
+
+def forecast_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.forecast_chart_data(_sales(spark, data_dir), horizon=3, band=0.10)
+
+
+# ---------------------------------------------------------------- profiling
+
+
+def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.dataset_overview(_sales(spark, data_dir))
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.column_profile(_sales(spark, data_dir))
+
+
+def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.describe_columns(_sales(spark, data_dir))
+
+
+def describe_columns_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.describe_columns_approx(_sales(spark, data_dir))
+
+
+def validate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the checks and fail if any check fails; return the check rows."""
+    return profile.assert_valid(profile.validate_sales(_sales(spark, data_dir)))
+
+
+def annual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.annual_summary(_sales(spark, data_dir))
