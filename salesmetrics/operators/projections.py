@@ -26,44 +26,43 @@ def _r2(c: Column) -> Column:
     return F.round(c, 2)
 
 
-def derive_pricing(df: DataFrame, cost_ratio: float | str | Decimal = "0.65") -> DataFrame:
-    """Selling price, revenue, unit cost, cost, profit and margin from list prices.
+def priced_columns(unit: Column, discount: Column, quantity: Column, unit_cost: Column) -> list[Column]:
+    """selling_price, revenue, unit_cost, cost, profit and profit_margin_pct.
 
-    Exact decimal arithmetic; each rounding is to cents, halves away from zero.
+    ``unit`` and ``unit_cost`` are cents-exact decimals; every rounding is to
+    cents, halves away from zero. A NULL input makes every value NULL.
     """
-    ratio = F.lit(Decimal(str(cost_ratio)))
-    unit = F.col("unit_price").try_cast(MONEY)
-    disc = F.col("discount_percent").cast("decimal(10,0)")
-    qty = F.col("quantity").cast("decimal(10,0)")
-    selling = _r2(unit * (F.lit(100) - disc) / F.lit(100)).cast(MONEY)
-    unit_cost = _r2(unit * ratio).cast(MONEY)
-    # NULL in any input makes every derived value NULL.
+    disc = discount.cast("decimal(10,0)")
+    qty = quantity.cast("decimal(10,0)")
     known = unit.isNotNull() & disc.isNotNull() & qty.isNotNull()
-    rows = df.select(
-        "order_id",
-        F.when(known, selling).alias("selling_price"),
-        F.when(known, unit_cost).alias("unit_cost"),
-        qty.alias("_q"),
-    )
-    revenue = (F.col("selling_price") * F.col("_q")).cast("decimal(30,2)")
-    profit = ((F.col("selling_price") - F.col("unit_cost")) * F.col("_q")).cast("decimal(30,2)")
-    rows = rows.select(
-        "order_id",
-        "selling_price",
-        revenue.alias("revenue"),
-        "unit_cost",
-        (F.col("unit_cost") * F.col("_q")).cast("decimal(30,2)").alias("cost"),
-        profit.alias("profit"),
-    )
+    selling = F.when(known, _r2(unit * (F.lit(100) - disc) / F.lit(100))).cast(MONEY)
+    cost_each = F.when(known, unit_cost).cast(MONEY)
+    revenue = (selling * qty).cast("decimal(30,2)")
+    profit = ((selling - cost_each) * qty).cast("decimal(30,2)")
     margin = (
-        F.when(F.col("revenue").isNull(), F.lit(None))
-        .when(F.col("revenue") > 0, _r2(F.lit(100) * F.col("profit").cast("decimal(24,2)") / F.col("revenue").cast("decimal(20,2)")))
+        F.when(revenue.isNull(), F.lit(None))
+        .when(revenue > 0, _r2(F.lit(100) * profit.cast("decimal(24,2)") / revenue.cast("decimal(20,2)")))
         .otherwise(F.lit(0))
     )
-    return rows.select(
-        "order_id",
-        *[F.col(c).cast("double").alias(c) for c in ["selling_price", "revenue", "unit_cost", "cost", "profit"]],
+    return [
+        selling.cast("double").alias("selling_price"),
+        revenue.cast("double").alias("revenue"),
+        cost_each.cast("double").alias("unit_cost"),
+        (cost_each * qty).cast("double").alias("cost"),
+        profit.cast("double").alias("profit"),
         margin.cast("double").alias("profit_margin_pct"),
+    ]
+
+
+def derive_pricing(df: DataFrame, cost_ratio: float | str | Decimal = "0.65") -> DataFrame:
+    """Selling price, revenue, unit cost, cost, profit and margin from list prices.
+
+    Exact decimal arithmetic; each rounding is to cents, halves away from zero.
+    """
+    unit = F.col("unit_price").try_cast(MONEY)
+    unit_cost = _r2(unit * F.lit(Decimal(str(cost_ratio)))).cast(MONEY)
+    return df.select(
+        "order_id", *priced_columns(unit, F.col("discount_percent"), F.col("quantity"), unit_cost)
     )
 
 

@@ -8,9 +8,13 @@ the result DataFrame (lazily, where the job does not write).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesmetrics.operators import aggregates, profile, projections, ranking, timeseries
-from salesmetrics.sources.tables import read_sales, read_table
+from salesmetrics.operators import aggregates, features, models, profile, projections, ranking, reports, timeseries
+from salesmetrics.plans import dashboard, notebook
+from salesmetrics.session import work_path
+from salesmetrics.sources import export, feed, generate
+from salesmetrics.sources.tables import read_sales, read_table, table_path
 
 # Cost ratio used when recomputing line prices (middle of the usual 0.55-0.75 range).
 DEFAULT_COST_RATIO = "0.65"
@@ -220,3 +224,177 @@ def validate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.annual_summary(_sales(spark, data_dir))
+
+
+# ---------------------------------------------------------------- features
+
+
+def _complete(spark: SparkSession, data_dir: str) -> DataFrame:
+    return projections.complete_cases(_sales(spark, data_dir))
+
+
+def date_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.date_features(_complete(spark, data_dir))
+
+
+def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.label_encode(_complete(spark, data_dir))
+
+
+def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.one_hot_encode(_complete(spark, data_dir))
+
+
+def notebook_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.notebook_feature_matrix(_complete(spark, data_dir))
+
+
+def app_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    matrix, _, _ = features.app_feature_matrix(_complete(spark, data_dir))
+    return matrix
+
+
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.train_test_split(notebook_feature_matrix(spark, data_dir), test_size=0.2, seed=42)
+
+
+def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.standardize(train_test_split(spark, data_dir))
+
+
+# ---------------------------------------------------------------- models
+
+
+def _single_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    train, test = models.split_frames(standardize(spark, data_dir))
+    return models.predict(models.fit_model(name, train), test)
+
+
+def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _single_model(spark, data_dir, "linear_regression")
+
+
+def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _single_model(spark, data_dir, "random_forest")
+
+
+def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _single_model(spark, data_dir, "gradient_boosting")
+
+
+def deep_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _single_model(spark, data_dir, "deep_boosting")
+
+
+def _comparison(spark: SparkSession, data_dir: str, names: list[str]) -> models.ModelComparison:
+    return models.fit_models(standardize(spark, data_dir), names, features.NOTEBOOK_FEATURES)
+
+
+def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.actual_vs_predicted(_comparison(spark, data_dir, models.MODEL_ORDER))
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.compare_models(_comparison(spark, data_dir, models.MODEL_ORDER))
+
+
+def ensemble_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.ensemble_importance(_comparison(spark, data_dir, models.TREE_MODELS), k=12)
+
+
+def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue scored against the undiscounted price times quantity."""
+    rows = _complete(spark, data_dir).select(
+        F.col("revenue").alias("label"), (F.col("unit_price") * F.col("quantity")).alias("prediction")
+    )
+    return models.regression_metrics(rows, "label", "prediction")
+
+
+def revenue_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    matrix, names, sources = features.app_feature_matrix(_complete(spark, data_dir))
+    return models.revenue_drivers(matrix, names, sources, k=12, min_rows=50)
+
+
+# ---------------------------------------------------------------- sources and sinks
+
+
+def load_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw export lines into a new sales table (and quarantine)."""
+    out = work_path(spark, "load_sales_feed")
+    raw = spark.read.schema(feed.FEED_SCHEMA).parquet(table_path(data_dir, "sales_feed"))
+    return feed.load_sales_feed(raw, f"{out}/sales_table", f"{out}/quarantine")
+
+
+def generate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generate 5000 seeded lines from the catalog and cities, as headed CSV."""
+    out = work_path(spark, "generate_sales")
+    return generate.generate_to_csv(
+        spark,
+        read_table(spark, data_dir, "product_catalog"),
+        read_table(spark, data_dir, "city_regions"),
+        f"{out}/sales_csv",
+        n=5000,
+        seed=42,
+        start="2024-01-01",
+        days=365,
+    )
+
+
+def export_report_package(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export.export_report_package(_sales(spark, data_dir), work_path(spark, "report_package"))
+
+
+def create_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    source = f"parquet.`{table_path(data_dir, 'sales_data')}`"
+    return export.create_report_views(spark, source)
+
+
+# ---------------------------------------------------------------- printed reports
+
+
+def report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.report_pages(ranking.recent_sales(_sales(spark, data_dir), k=500))
+
+
+def paged_report_package(spark: SparkSession, data_dir: str) -> DataFrame:
+    snapshot = export.snapshot_of(_sales(spark, data_dir))
+    datasets = export.report_datasets(snapshot)
+    titles = {n: export.title_of(n) for n in datasets}
+    return reports.page_plan(spark, datasets, titles)
+
+
+# ---------------------------------------------------------------- dashboard and notebook
+
+
+def quick_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.quick_insights(_sales(spark, data_dir))
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.dashboard_refresh(_sales(spark, data_dir), EXPLORER_CATEGORY)
+
+
+def notebook_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return notebook.notebook_analysis(
+        spark,
+        read_table(spark, data_dir, "product_catalog"),
+        read_table(spark, data_dir, "city_regions"),
+        work_path(spark, "notebook_analysis"),
+    )
+
+
+# A caller's parameterised question over the sales table: revenue by region
+# for one category, values bound as parameters.
+SQL_SCAN_QUERY = """
+SELECT region, count(*) AS orders, sum(revenue) AS total_revenue
+FROM sales_data
+WHERE category = :category AND revenue >= :min_revenue
+GROUP BY region
+ORDER BY total_revenue DESC NULLS LAST, region
+"""
+
+
+def sql_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.run_sql(
+        spark, _sales(spark, data_dir), SQL_SCAN_QUERY, {"category": EXPLORER_CATEGORY, "min_revenue": 0}
+    )

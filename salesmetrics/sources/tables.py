@@ -1,15 +1,25 @@
-"""Reading the stored tables.
+"""Reading and writing the stored tables.
 
-Tables are Parquet folders named after the table under a data folder. The
-sales table is read with its declared 22-column layout, so files written by
-appends (which may carry extra columns) and by the initial load read alike.
+Input tables are Parquet under a data folder, one ``<name>.parquet`` each.
+
+A *sales table* written by this library is a Parquet folder split into
+``segment=<name>`` sub-folders: the initial load is one segment and every
+append (batch or streaming micro-batch) adds its own. Readers see the union
+of the segments; a replace rewrites the whole folder in one write. Segments
+let an append be retried without duplication (a micro-batch overwrites only
+its own segment) and keep appended rows next to the ids they came from.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from salesmetrics.schema import SALES_COLUMNS, SALES_SCHEMA
 
-from salesmetrics.schema import SALES_SCHEMA
+SEGMENT = "segment"
+BASE_SEGMENT = "base"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,14 +36,41 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sales_data")
 
 
-def read_sales_table(spark: SparkSession, path: str) -> DataFrame:
-    """A sales table folder written by this library (loads plus appends).
+def write_sales_table(df: DataFrame, path: str, extra: list[str] | None = None) -> None:
+    """Create or fully replace a sales table with ``df`` as its only segment.
 
-    Files may sit in nested folders (one per append); all are read with the
-    22-column layout.
+    ``extra`` names additional columns kept beside the 22 sales columns
+    (such as source file and line).
     """
-    return (
-        spark.read.schema(SALES_SCHEMA)
-        .option("recursiveFileLookup", "true")
+    cols = [*(extra or []), *SALES_COLUMNS]
+    (
+        df.select(*cols, F.lit(BASE_SEGMENT).alias(SEGMENT))
+        .write.mode("overwrite")
+        .partitionBy(SEGMENT)
         .parquet(path)
     )
+
+
+def append_segment(df: DataFrame, path: str, segment: str, replace_segment: bool = False) -> None:
+    """Add ``df`` to the sales table at ``path`` as segment ``segment``.
+
+    With ``replace_segment`` a rerun of the same segment overwrites it rather
+    than adding to it, so a retried micro-batch lands once.
+    """
+    writer = df.withColumn(SEGMENT, F.lit(segment)).write.partitionBy(SEGMENT)
+    if replace_segment:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("append")
+    writer.parquet(path)
+
+
+def read_sales_table(spark: SparkSession, path: str) -> DataFrame:
+    """The 22 sales columns of a sales table folder (all segments)."""
+    schema = T.StructType([*SALES_SCHEMA.fields, T.StructField(SEGMENT, T.StringType())])
+    return spark.read.schema(schema).parquet(path).select(*SALES_COLUMNS)
+
+
+def read_table_column(spark: SparkSession, path: str, column: str, data_type: str) -> DataFrame:
+    """One extra column of a sales table (NULL in segments that lack it)."""
+    return spark.read.schema(f"`{column}` {data_type}, {SEGMENT} string").parquet(path).select(column)
