@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from salesmetrics.operators.projections import BROADCAST_ROW_LIMIT
 from salesmetrics.schema import CATEGORICAL_COLUMNS
@@ -241,10 +240,10 @@ def feature_scaling(split: DataFrame, width: int, column: str = "features") -> l
 def standardize(split: DataFrame, width: int = len(NOTEBOOK_FEATURES), column: str = "features") -> DataFrame:
     """Scale each slot by the train rows' mean and population std, both sides.
 
-    The split is persisted so the statistics pass and the scaled output read
-    it once from the source.
+    The statistics are one aggregation; the scaled rows are a projection of
+    the split (the category dictionary is checkpointed, so recomputing the
+    split is a scan plus broadcast joins).
     """
-    split = split.persist(StorageLevel.MEMORY_AND_DISK)
     stats = feature_scaling(split, width, column)
     scaled = F.array(*[(F.col(column)[i] - F.lit(m)) / F.lit(s) for i, (m, s) in enumerate(stats)])
     return split.select("split", scaled.alias("scaled"), "label")

@@ -266,8 +266,7 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _single_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    train, test = models.split_frames(standardize(spark, data_dir))
-    return models.predict(models.fit_model(name, train), test)
+    return models.fit_and_predict(standardize(spark, data_dir), name)
 
 
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
