@@ -356,8 +356,7 @@ def report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paged_report_package(spark: SparkSession, data_dir: str) -> DataFrame:
-    snapshot = export.snapshot_of(_sales(spark, data_dir))
-    datasets = export.report_datasets(snapshot)
+    datasets = export.report_datasets(_sales(spark, data_dir))
     titles = {n: export.title_of(n) for n in datasets}
     return reports.page_plan(spark, datasets, titles)
 

@@ -1,10 +1,10 @@
 """Report package export and the report views.
 
 The package writes the eight report datasets and the sales schema as named
-Parquet outputs. All of them are computed from one snapshot of the table:
-the projected input is checkpointed once, so every dataset reads the same
-rows even if the table changes while the export runs, and the table is read
-once instead of eight times.
+Parquet outputs. All of them come from one read of the table: one DataFrame
+(one pinned file listing, so appends made during the export are not mixed
+in), seven grouped reports from a single grouping-sets aggregation, and the
+recent-lines report from one top-k pass. Nothing copies the table.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmetrics.functions import cents_sum, parse_date, year_month
 from salesmetrics.operators import aggregates, ranking
-from salesmetrics.session import checkpoint_root
 
 # The report datasets of the package, in order.
 REPORT_DATASETS = [
@@ -28,30 +28,87 @@ REPORT_DATASETS = [
 ]
 PACKAGE_OUTPUTS = [*REPORT_DATASETS, "schema"]
 
-# Columns any report reads; the snapshot keeps only these.
-REPORT_INPUT_COLUMNS = [
-    "order_id", "date", "product_name", "category", "brand", "quantity", "revenue", "profit",
-    "profit_margin_pct", "city", "region", "sales_channel", "payment_method",
-]
-
 
 def title_of(name: str) -> str:
     """``channel_payment_summary`` -> ``Channel Payment Summary``."""
     return " ".join(w.capitalize() for w in name.split("_"))
 
 
-def report_datasets(snapshot: DataFrame) -> dict[str, DataFrame]:
-    """The eight report datasets over one input."""
-    return {
-        "executive_summary": aggregates.executive_summary(snapshot),
-        "region_summary": aggregates.region_summary(snapshot),
-        "monthly_summary": aggregates.monthly_summary(snapshot),
-        "category_summary": aggregates.category_summary(snapshot),
-        "top_products": ranking.top_products(snapshot, k=20),
-        "channel_payment_summary": aggregates.channel_payment_summary(snapshot),
-        "city_summary": aggregates.city_summary(snapshot),
-        "raw_sales_sample": ranking.recent_sales(snapshot, k=500),
-    }
+# Grouping keys of the grouped report datasets.
+REPORT_GROUPINGS = {
+    "executive_summary": [],
+    "region_summary": ["region"],
+    "monthly_summary": ["year_month"],
+    "category_summary": ["category"],
+    "top_products": ["product_name", "brand", "category"],
+    "channel_payment_summary": ["sales_channel", "payment_method"],
+    "city_summary": ["city", "region"],
+}
+_ALL_KEYS = ["region", "year_month", "category", "product_name", "brand", "sales_channel", "payment_method", "city"]
+
+
+def _grouping_id(keys: list[str]) -> int:
+    """Spark's grouping_id for a set: bit i (from the left) is 1 when key i is rolled up."""
+    n = len(_ALL_KEYS)
+    return sum(1 << (n - 1 - i) for i, k in enumerate(_ALL_KEYS) if k not in keys)
+
+
+def shared_report_aggregate(sales: DataFrame) -> DataFrame:
+    """Every grouped report's measures from one scan (grouping sets).
+
+    Each line is expanded once per grouping inside the map stage and
+    partially aggregated before a single shuffle; the result has one row per
+    report group, tagged with ``_gid``.
+    """
+    base = sales.select(
+        *[c for c in _ALL_KEYS if c != "year_month"],
+        year_month(parse_date("date")).alias("year_month"),
+        "revenue",
+        "profit",
+        "profit_margin_pct",
+    )
+    sets = [[F.col(k) for k in keys] for keys in REPORT_GROUPINGS.values()]
+    return base.groupingSets(sets, *_ALL_KEYS).agg(
+        *aggregates.measures(margin=True),
+        cents_sum("revenue").alias("_rev_cents"),
+        F.count("revenue").alias("_rev_n"),
+        F.grouping_id().alias("_gid"),
+    )
+
+
+def _grouped_report(shared: DataFrame, name: str) -> DataFrame:
+    keys = REPORT_GROUPINGS[name]
+    rows = shared.where(F.col("_gid") == _grouping_id(keys))
+    cols = [*keys, "orders", "total_revenue", "total_profit"]
+    by_revenue = [F.col("total_revenue").desc_nulls_last(), *[F.col(k).asc_nulls_last() for k in keys]]
+    if name == "executive_summary":
+        return rows.select(
+            F.col("orders").alias("total_orders"),
+            "total_revenue",
+            "total_profit",
+            aggregates.mean_r2("_rev_cents", "_rev_n").alias("average_order_value"),
+            aggregates.mean_r2("_margin_cents", "_margin_n").alias("average_profit_margin"),
+        )
+    if name == "region_summary":
+        return rows.select(
+            *cols, aggregates.mean_r2("_margin_cents", "_margin_n").alias("average_profit_margin")
+        ).orderBy(*by_revenue)
+    if name == "monthly_summary":
+        return rows.select(*cols).orderBy(F.col("year_month").asc_nulls_last())
+    if name == "top_products":
+        return ranking.rank_groups(rows.select(*cols), by_revenue, 20).select(
+            "rank", *keys, "orders", "total_revenue", "total_profit"
+        ).orderBy("rank")
+    return rows.select(*cols).orderBy(*by_revenue)
+
+
+def report_datasets(sales: DataFrame, shared: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The eight report datasets: seven from one grouping-sets aggregate, plus
+    the most recent lines (a top-k over the same input)."""
+    shared = shared if shared is not None else shared_report_aggregate(sales)
+    out = {name: _grouped_report(shared, name) for name in REPORT_GROUPINGS}
+    out["raw_sales_sample"] = ranking.recent_sales(sales, k=500)
+    return {name: out[name] for name in REPORT_DATASETS}
 
 
 def schema_table(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -60,22 +117,25 @@ def schema_table(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
 
 
-def snapshot_of(sales: DataFrame) -> DataFrame:
-    """The report input columns, checkpointed once (a consistent snapshot)."""
-    checkpoint_root(sales.sparkSession)
-    return sales.select(*REPORT_INPUT_COLUMNS).checkpoint(eager=True)
-
-
 def export_report_package(sales: DataFrame, out_dir: str) -> DataFrame:
-    """Write every package output under ``out_dir`` and return the manifest."""
+    """Write every package output under ``out_dir`` and return the manifest.
+
+    One consistent read: ``sales`` is a single DataFrame, so every output
+    uses the same file listing; the grouped reports come from one persisted
+    grouping-sets aggregate (report-sized), and the recent-lines report from
+    one top-k pass.
+    """
     spark = sales.sparkSession
-    snapshot = snapshot_of(sales)
-    outputs = {**report_datasets(snapshot), "schema": schema_table(spark, sales)}
-    rows = []
-    for name in PACKAGE_OUTPUTS:
-        path = f"{out_dir.rstrip('/')}/{name}"
-        outputs[name].coalesce(1).write.mode("overwrite").parquet(path)
-        rows.append((name, title_of(name), spark.read.parquet(path).count()))
+    shared = shared_report_aggregate(sales).persist()
+    try:
+        outputs = {**report_datasets(sales, shared), "schema": schema_table(spark, sales)}
+        rows = []
+        for name in PACKAGE_OUTPUTS:
+            path = f"{out_dir.rstrip('/')}/{name}"
+            outputs[name].coalesce(1).write.mode("overwrite").parquet(path)
+            rows.append((name, title_of(name), spark.read.parquet(path).count()))
+    finally:
+        shared.unpersist()
     manifest = spark.createDataFrame(rows, "name string, title string, row_count long")
     manifest.coalesce(1).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/_manifest")
     return spark.read.parquet(f"{out_dir.rstrip('/')}/_manifest")

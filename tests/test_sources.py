@@ -123,3 +123,23 @@ def test_report_views_see_rows_appended_later(spark, small_dir, scratch):
     assert relisted["report_monthly_summary"] == listed["report_monthly_summary"] + 1
     for name in export.REPORT_VIEW_SQL:
         spark.catalog.dropTempView(name)
+
+
+def test_shared_scan_reports_equal_the_individual_reports(spark, odd_dir):
+    from salesmetrics.operators import aggregates, ranking
+
+    sales = read_sales(spark, odd_dir)
+    shared = export.report_datasets(sales)
+    single = {
+        "executive_summary": aggregates.executive_summary(sales),
+        "region_summary": aggregates.region_summary(sales),
+        "monthly_summary": aggregates.monthly_summary(sales),
+        "category_summary": aggregates.category_summary(sales),
+        "top_products": ranking.top_products(sales, 20),
+        "channel_payment_summary": aggregates.channel_payment_summary(sales),
+        "city_summary": aggregates.city_summary(sales),
+        "raw_sales_sample": ranking.recent_sales(sales, 500),
+    }
+    for name, df in single.items():
+        assert shared[name].columns == df.columns, name
+        assert shared[name].collect() == df.collect(), name
