@@ -43,6 +43,27 @@ def _flags() -> list[Column]:
     ]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than task slots over all slots.
+
+    A large table already has many partitions and is left as is; a small one
+    stored as a single row group would otherwise keep all per-row feature
+    work in one task.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Spread and checkpoint a feature table that several passes will read.
+
+    Statistics, training and scoring then read the checkpoint (and survive
+    executor loss without recomputing the whole lineage).
+    """
+    checkpoint_root(df.sparkSession)
+    return spread(df).checkpoint(eager=True)
+
+
 def with_date_features(complete: DataFrame) -> DataFrame:
     """All columns plus the calendar parts and 0/1 flags."""
     return complete.select("*", *_date_parts(F.col("date")), *_flags())
@@ -168,7 +189,7 @@ FROM d JOIN o USING (col_pos) ORDER BY slot
 def notebook_feature_matrix(complete: DataFrame) -> DataFrame:
     """18 ordered features per complete line (ten numeric, eight label codes)."""
     dictionary = materialized_dictionary(complete)
-    encoded = encode_columns(with_date_features(complete), dictionary)
+    encoded = encode_columns(with_date_features(spread(complete)), dictionary)
     return encoded.select(
         F.array(*[F.col(c).cast("double") for c in NOTEBOOK_FEATURES]).alias("features"),
         F.col("revenue").cast("double").alias("label"),
@@ -191,7 +212,7 @@ def app_feature_matrix(complete: DataFrame) -> tuple[DataFrame, list[str], list[
     slots = one_hot_slots(complete).checkpoint(eager=True)
     layout = slots.select("column_name", "value", "feature_name", "slot").orderBy("slot").collect()
     small = len(layout) <= BROADCAST_ROW_LIMIT
-    base = with_date_features(complete)
+    base = with_date_features(spread(complete))
     parts = [F.array(*[F.col(c).cast("double") for c in APP_NUMERIC])]
     for c in CATEGORICAL_COLUMNS:
         levels = [r for r in layout if r["column_name"] == c]

@@ -259,7 +259,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.standardize(train_test_split(spark, data_dir))
+    return features.standardize(features.materialize(train_test_split(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- models
@@ -311,7 +311,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     matrix, names, sources = features.app_feature_matrix(_complete(spark, data_dir))
-    return models.revenue_drivers(matrix, names, sources, k=12, min_rows=50)
+    return models.revenue_drivers(features.materialize(matrix), names, sources, k=12, min_rows=50)
 
 
 # ---------------------------------------------------------------- sources and sinks

@@ -35,7 +35,9 @@ def notebook_analysis(
         ("margin_pivot", aggregates.margin_pivot(sales), None),
     ]
     split = features.train_test_split(features.notebook_feature_matrix(projections.complete_cases(sales)))
-    comparison = models.fit_models(features.standardize(split), models.MODEL_ORDER, features.NOTEBOOK_FEATURES)
+    comparison = models.fit_models(
+        features.standardize(features.materialize(split)), models.MODEL_ORDER, features.NOTEBOOK_FEATURES
+    )
     compared = models.compare_models(comparison)
     steps += [
         ("compare_models", compared, None),
