@@ -268,3 +268,18 @@ def standardize(split: DataFrame, width: int = len(NOTEBOOK_FEATURES), column: s
     stats = feature_scaling(split, width, column)
     scaled = F.array(*[(F.col(column)[i] - F.lit(m)) / F.lit(s) for i, (m, s) in enumerate(stats)])
     return split.select("split", scaled.alias("scaled"), "label")
+
+
+def notebook_feature_matrix_sql(complete: str) -> str:
+    """DuckDB: the 18 ordered notebook features and the label per complete line."""
+    codes = ", ".join(f"(SELECT code FROM d WHERE column_name = '{c}' AND value = c.{c})::DOUBLE" for c in CATEGORICAL_COLUMNS)
+    return f"""
+WITH d AS ({_dictionary_sql(complete)}),
+c AS ({complete})
+SELECT [unit_price::DOUBLE, discount_percent::DOUBLE, selling_price::DOUBLE, quantity::DOUBLE,
+        month(date)::DOUBLE, (isodow(date) - 1)::DOUBLE, day(date)::DOUBLE, weekofyear(date)::DOUBLE,
+        (isodow(date) >= 6)::INTEGER::DOUBLE, coalesce(festival_season::INTEGER, 0)::DOUBLE,
+        {codes}] AS features,
+       revenue::DOUBLE AS label
+FROM c
+"""

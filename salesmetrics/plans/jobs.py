@@ -384,12 +384,20 @@ def notebook_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 # A caller's parameterised question over the sales table: revenue by region
 # for one category, values bound as parameters.
 SQL_SCAN_QUERY = """
-SELECT region, count(*) AS orders, sum(revenue) AS total_revenue
+SELECT region, count(*) AS orders, CAST(sum(CAST(revenue AS DECIMAL(18,2))) AS DOUBLE) AS total_revenue
 FROM sales_data
 WHERE category = :category AND revenue >= :min_revenue
 GROUP BY region
 ORDER BY total_revenue DESC NULLS LAST, region
 """
+# The same question in DuckDB, with the values written in.
+SQL_SCAN_SQL = """
+SELECT region, count(*) AS orders, CAST(sum(CAST(revenue AS DECIMAL(18,2))) AS DOUBLE) AS total_revenue
+FROM sales_data
+WHERE category = 'Phones' AND revenue >= 0
+GROUP BY region
+ORDER BY total_revenue DESC NULLS LAST, region
+"""
 
 
 def sql_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmetrics.functions import cents_sum, parse_date, year_month
 from salesmetrics.operators import aggregates, ranking
+from salesmetrics.operators.aggregates import PARSED_DATE_SQL
 
 # The report datasets of the package, in order.
 REPORT_DATASETS = [
@@ -177,3 +178,47 @@ def create_report_views(spark: SparkSession, source: str) -> DataFrame:
             spark.sql(f"CREATE TEMPORARY VIEW {name} AS {sql.format(source=source)}")
         rows.append((name, spark.table(name).count()))
     return spark.createDataFrame(rows, "view_name string, row_count long")
+
+
+def _report_sizes_sql() -> str:
+    """DuckDB: (position, name, columns, rows) of every package output."""
+    ym = f"strftime({PARSED_DATE_SQL}, '%Y-%m')"
+    groups = {
+        "executive_summary": ("5", "1"),
+        "region_summary": ("5", "(SELECT count(*) FROM (SELECT region FROM sales_data GROUP BY region))"),
+        "monthly_summary": ("4", f"(SELECT count(*) FROM (SELECT {ym} FROM sales_data GROUP BY 1))"),
+        "category_summary": ("4", "(SELECT count(*) FROM (SELECT category FROM sales_data GROUP BY category))"),
+        "top_products": ("7", "(SELECT least(20, count(*)) FROM (SELECT 1 FROM sales_data GROUP BY product_name, brand, category))"),
+        "channel_payment_summary": ("5", "(SELECT count(*) FROM (SELECT 1 FROM sales_data GROUP BY sales_channel, payment_method))"),
+        "city_summary": ("5", "(SELECT count(*) FROM (SELECT 1 FROM sales_data GROUP BY city, region))"),
+        "raw_sales_sample": ("13", "(SELECT least(500, count(*)) FROM sales_data)"),
+        "schema": ("3", "22"),
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT {i} AS pos, '{name}' AS name, '{title_of(name)}' AS title, {c} AS cols, {n} AS n"
+        for i, (name, (c, n)) in enumerate(groups.items())
+    )
+
+
+EXPORT_REPORT_PACKAGE_SQL = f"""
+SELECT name, title, n::BIGINT AS row_count FROM ({_report_sizes_sql()}) ORDER BY pos
+"""
+
+PAGED_REPORT_PACKAGE_SQL = f"""
+WITH sizes AS (SELECT *, CASE WHEN cols <= 6 THEN 28 ELSE 18 END AS per
+               FROM ({_report_sizes_sql()}) WHERE name <> 'schema'),
+pages AS (SELECT *, greatest(1, ceil(n / per))::INTEGER AS page_count FROM sizes),
+each AS (SELECT *, unnest(generate_series(1, page_count)) AS page FROM pages)
+SELECT name, title, page::INTEGER AS page, page_count,
+       CASE WHEN n > 0 THEN ((page - 1) * per + 1)::INTEGER END AS first_row,
+       CASE WHEN n > 0 THEN least(page * per, n)::INTEGER END AS last_row
+FROM each ORDER BY pos, page
+"""
+
+CREATE_REPORT_VIEWS_SQL = f"""
+SELECT 'report_region_summary' AS view_name, count(*) AS row_count FROM (SELECT region FROM sales_data GROUP BY region)
+UNION ALL
+SELECT 'report_monthly_summary', count(*) FROM (SELECT strftime({PARSED_DATE_SQL}, '%Y-%m') FROM sales_data GROUP BY 1)
+UNION ALL
+SELECT 'report_category_summary', count(*) FROM (SELECT category FROM sales_data GROUP BY category)
+"""

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from salesmetrics.operators import profile, projections, timeseries
-from salesmetrics.plans import jobs
+from salesmetrics.operators import features, profile, projections, timeseries
+from salesmetrics.plans import dashboard, jobs
+from salesmetrics.sources import export
 from tests.oracle import assert_same
 
 ORDERED = [
@@ -22,6 +23,10 @@ ORDERED = [
     ("describe_columns", jobs.describe_columns, profile.DESCRIBE_COLUMNS_SQL),
     ("validate_sales", jobs.validate_sales, profile.VALIDATE_SALES_SQL),
     ("annual_summary", jobs.annual_summary, profile.ANNUAL_SUMMARY_SQL),
+    ("quick_insights", jobs.quick_insights, dashboard.QUICK_INSIGHTS_SQL),
+    ("sql_scan", jobs.sql_scan, jobs.SQL_SCAN_SQL),
+    ("export_report_package", jobs.export_report_package, export.EXPORT_REPORT_PACKAGE_SQL),
+    ("paged_report_package", jobs.paged_report_package, export.PAGED_REPORT_PACKAGE_SQL),
 ]
 UNORDERED = [
     ("derive_pricing", jobs.derive_pricing, projections.DERIVE_PRICING_SQL),
@@ -30,6 +35,26 @@ UNORDERED = [
     ("parse_dates", jobs.parse_dates, projections.PARSE_DATES_SQL),
     ("complete_cases", jobs.complete_cases, projections.COMPLETE_CASES_SQL),
     ("enrich_lookup", jobs.enrich_lookup, projections.ENRICH_LOOKUP_SQL),
+    (
+        "notebook_feature_matrix",
+        jobs.notebook_feature_matrix,
+        features.notebook_feature_matrix_sql(projections.COMPLETE_CASES_SQL),
+    ),
+    (
+        "label_encode",
+        jobs.label_encode,
+        features.label_encode_sql(projections.COMPLETE_CASES_SQL),
+    ),
+    (
+        "one_hot_encode",
+        jobs.one_hot_encode,
+        features.one_hot_encode_sql(projections.COMPLETE_CASES_SQL),
+    ),
+    (
+        "date_features",
+        jobs.date_features,
+        features.DATE_FEATURES_SQL_TEMPLATE.format(complete=projections.COMPLETE_CASES_SQL),
+    ),
 ]
 
 
