@@ -323,17 +323,25 @@ GROUP BY payment_method ORDER BY lines DESC, payment_method
 """
 
 
-def quarterly_performance(df: DataFrame) -> DataFrame:
-    """Revenue, profit and order-id count per stored quarter label, years pooled."""
+def quarterly_performance(df: DataFrame, by_year: bool = False) -> DataFrame:
+    """Revenue, profit and order-id count per stored quarter label.
+
+    Years are pooled by default; ``by_year`` keeps the year of the parsed
+    date as a leading key instead (lines without a valid date then drop out).
+    """
+    keys = ["quarter"]
+    if by_year:
+        df = df.withColumn("year", F.year(parse_date("date"))).where(F.col("year").isNotNull())
+        keys = ["year", "quarter"]
     return (
         df.where(F.col("quarter").isNotNull())
-        .groupBy("quarter")
+        .groupBy(*keys)
         .agg(
             money_sum("revenue").alias("total_revenue"),
             money_sum("profit").alias("total_profit"),
             F.count("order_id").alias("orders"),
         )
-        .orderBy("quarter")
+        .orderBy(*keys)
     )
 
 
@@ -379,3 +387,64 @@ def distinct_categories(df: DataFrame) -> DataFrame:
 DISTINCT_CATEGORIES_SQL = """
 SELECT DISTINCT category FROM sales_data ORDER BY category ASC NULLS LAST
 """
+
+
+def return_rates(df: DataFrame) -> DataFrame:
+    """Lines, returned lines and return rate (percent, 2 decimals) per product.
+
+    A line counts as returned when its flag is exactly ``Yes``; NULL or other
+    flags count as kept. Highest rate first, ties by product.
+    """
+    grouped = (
+        df.where(F.col("product_name").isNotNull())
+        .groupBy("product_name")
+        .agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("return_flag") == "Yes").alias("returned"))
+    )
+    return grouped.select(
+        "product_name", "lines", "returned",
+        round_ratio("returned", "lines", digits=2, pre_scale=100).alias("return_rate_pct"),
+    ).orderBy(F.col("return_rate_pct").desc_nulls_last(), "product_name")
+
+
+RETURN_RATES_SQL = """
+SELECT product_name, count(*) AS lines, count(*) FILTER (WHERE return_flag = 'Yes') AS returned,
+       ((2 * (count(*) FILTER (WHERE return_flag = 'Yes'))::HUGEINT * 10000 + count(*)) // (2 * count(*)))::DOUBLE / 100
+         AS return_rate_pct
+FROM sales_data WHERE product_name IS NOT NULL GROUP BY product_name
+ORDER BY return_rate_pct DESC NULLS LAST, product_name
+"""
+
+
+def brand_share_by_category(df: DataFrame) -> DataFrame:
+    """Revenue of each brand within its category and its percent of the category.
+
+    Shares use a window partitioned by category over the aggregated
+    (category, brand) groups only. Lines missing category or brand drop out.
+    """
+    grouped = (
+        df.where(F.col("category").isNotNull() & F.col("brand").isNotNull())
+        .groupBy("category", "brand")
+        .agg(money_sum("revenue").alias("total_revenue"), cents_sum("revenue").alias("_cents"))
+    )
+    per_category = Window.partitionBy("category")
+    return (
+        grouped.withColumn("_category_cents", F.sum("_cents").over(per_category))
+        .select(
+            "category", "brand", "total_revenue",
+            round_ratio("_cents", "_category_cents", digits=1, pre_scale=100).alias("share_pct"),
+        )
+        .orderBy("category", F.col("total_revenue").desc_nulls_last(), "brand")
+    )
+
+
+BRAND_SHARE_BY_CATEGORY_SQL = """
+WITH g AS (
+  SELECT category, brand, sum(revenue::DECIMAL(18,2))::DOUBLE AS total_revenue,
+         sum(round(revenue * 100)::HUGEINT) AS c
+  FROM sales_data WHERE category IS NOT NULL AND brand IS NOT NULL GROUP BY category, brand),
+w AS (SELECT *, sum(c) OVER (PARTITION BY category) AS t FROM g)
+SELECT category, brand, total_revenue,
+       CASE WHEN t IS NULL OR t = 0 THEN NULL
+            ELSE (sign(c * 1000) * sign(t) * ((2 * abs(c * 1000) + abs(t)) // (2 * abs(t))))::DOUBLE / 10 END AS share_pct
+FROM w ORDER BY category, total_revenue DESC NULLS LAST, brand
+"""

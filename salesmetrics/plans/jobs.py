@@ -404,3 +404,18 @@ def sql_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.run_sql(
         spark, _sales(spark, data_dir), SQL_SCAN_QUERY, {"category": EXPLORER_CATEGORY, "min_revenue": 0}
     )
+
+
+# ---------------------------------------------------------------- further breakdowns
+
+
+def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.return_rates(_sales(spark, data_dir))
+
+
+def brand_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.brand_share_by_category(_sales(spark, data_dir))
+
+
+def trend_forecast_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.trend_forecast_by_region(_sales(spark, data_dir), horizon=3, band=0.10)
