@@ -186,14 +186,23 @@ FROM d JOIN o USING (col_pos) ORDER BY slot
 """
 
 
+def assemble_features(df: DataFrame, feature_columns: list[str], label: str = "revenue") -> DataFrame:
+    """An ordered ``features`` array of doubles and a ``label`` column.
+
+    The array converts to an MLlib vector with ``array_to_vector`` at
+    training time, so the matrix itself stays a plain, inspectable table.
+    """
+    return df.select(
+        F.array(*[F.col(c).cast("double") for c in feature_columns]).alias("features"),
+        F.col(label).cast("double").alias("label"),
+    )
+
+
 def notebook_feature_matrix(complete: DataFrame) -> DataFrame:
     """18 ordered features per complete line (ten numeric, eight label codes)."""
     dictionary = materialized_dictionary(complete)
     encoded = encode_columns(with_date_features(spread(complete)), dictionary)
-    return encoded.select(
-        F.array(*[F.col(c).cast("double") for c in NOTEBOOK_FEATURES]).alias("features"),
-        F.col("revenue").cast("double").alias("label"),
-    )
+    return assemble_features(encoded, NOTEBOOK_FEATURES)
 
 
 def _indicator(code_col: str):

@@ -7,6 +7,8 @@ the result DataFrame (lazily, where the job does not write).
 
 from __future__ import annotations
 
+from collections import OrderedDict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -265,8 +267,38 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- models
 
 
+# Fitted notebook models per (application, sales table state), so the jobs that
+# look at the same four models (each model alone, the comparison, the chart
+# data, the importances) fit each model once. The key includes the table's
+# size, file count and modification time, so a changed table refits.
+_FITTED: OrderedDict[tuple, tuple[DataFrame, dict]] = OrderedDict()
+_FITTED_LIMIT = 4
+
+
+def _table_state(spark: SparkSession, path: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    return (path, summary.getLength(), summary.getFileCount(), fs.getFileStatus(hpath).getModificationTime())
+
+
+def _fitted_models(spark: SparkSession, data_dir: str, names: list[str]) -> models.ModelComparison:
+    key = (spark.sparkContext.applicationId, _table_state(spark, table_path(data_dir, "sales_data")))
+    if key not in _FITTED:
+        _FITTED[key] = (standardize(spark, data_dir), {})
+        while len(_FITTED) > _FITTED_LIMIT:
+            _FITTED.popitem(last=False)
+    _FITTED.move_to_end(key)
+    standardized, fitted = _FITTED[key]
+    missing = [n for n in names if n not in fitted]
+    if missing:
+        fitted.update(models.fit_models(standardized, missing, features.NOTEBOOK_FEATURES).models)
+    return models.comparison_of({n: fitted[n] for n in names}, standardized, features.NOTEBOOK_FEATURES)
+
+
 def _single_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return models.fit_and_predict(standardize(spark, data_dir), name)
+    return _fitted_models(spark, data_dir, [name]).predictions[name]
 
 
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,20 +317,16 @@ def deep_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     return _single_model(spark, data_dir, "deep_boosting")
 
 
-def _comparison(spark: SparkSession, data_dir: str, names: list[str]) -> models.ModelComparison:
-    return models.fit_models(standardize(spark, data_dir), names, features.NOTEBOOK_FEATURES)
-
-
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.actual_vs_predicted(_comparison(spark, data_dir, models.MODEL_ORDER))
+    return models.actual_vs_predicted(_fitted_models(spark, data_dir, models.MODEL_ORDER))
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.compare_models(_comparison(spark, data_dir, models.MODEL_ORDER))
+    return models.compare_models(_fitted_models(spark, data_dir, models.MODEL_ORDER))
 
 
 def ensemble_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.ensemble_importance(_comparison(spark, data_dir, models.TREE_MODELS), k=12)
+    return models.ensemble_importance(_fitted_models(spark, data_dir, models.TREE_MODELS), k=12)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
