@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmetrics.operators.ordering import dense_codes
 from salesmetrics.operators.projections import BROADCAST_ROW_LIMIT
 from salesmetrics.schema import CATEGORICAL_COLUMNS
 from salesmetrics.session import checkpoint_root
@@ -91,14 +92,17 @@ FROM ({complete})
 
 def category_dictionary(complete: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """(column_name, value, code): each value's 0-based rank among its column's
-    distinct values, compared by Unicode code point."""
+    distinct values, compared by Unicode code point.
+
+    Ranks come from ``dense_codes`` (range partitions plus offsets), so a
+    column with very many distinct values is never ranked in one task.
+    """
     cols = cols or CATEGORICAL_COLUMNS
     pairs = F.explode(
         F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])
     )
-    distinct = complete.select(pairs.alias("p")).select("p.*").where(F.col("value").isNotNull()).distinct()
-    rank = F.row_number().over(Window.partitionBy("column_name").orderBy("value")) - 1
-    return distinct.select("column_name", "value", rank.cast("int").alias("code"))
+    long = complete.select(pairs.alias("p")).select("p.*")
+    return dense_codes(long, "column_name", "value")
 
 
 def materialized_dictionary(complete: DataFrame, cols: list[str] | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from salesmetrics.functions import cents_sum, money_sum, parse_date, round_ratio
 from salesmetrics.operators.aggregates import PARSED_DATE_SQL, _exact_mean_sql, _money_sum_sql
 from salesmetrics.operators.ranking import LEADER_DIMENSIONS, dimension_leaders
 from salesmetrics.schema import NUMERIC_COLUMNS, REQUIRED_COLUMNS
-from salesmetrics.session import checkpoint_root
+from salesmetrics.operators.ordering import range_slices, slice_offsets
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -104,61 +104,45 @@ def exact_quantiles(df: DataFrame, cols: list[str], quantiles=QUARTILES) -> Data
 
     1. Reduce each column to distinct (value, count) pairs; a value repeated
        by a third of the rows becomes one pair after the map-side combine.
-    2. Range-partition the pairs by (column, value) and checkpoint them, so
-       partition numbers are stable; every task holds one value range.
-    3. Collect per-(partition, column) counts to the driver (partitions x
-       columns numbers) and locate the partitions holding each wanted rank.
-    4. Only those partitions compute running counts to pick the order
+    2. Range-partition the pairs by (column, value) and checkpoint them
+       (``ordering.range_slices``), so every task holds one value range.
+    3. Collect per-(partition, column) row counts (partitions x columns
+       numbers) and locate the slices holding each wanted rank.
+    4. Only those slices compute running counts to pick the order
        statistics, which are interpolated into quantiles.
 
     Returns (column_name, q, value) rows.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     counts = _long_values(df, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        counts.repartitionByRange(parts, "column_name", "value")
-        .sortWithinPartitions("column_name", "value")
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    part_counts = ranged.groupBy("_pid", "column_name").agg(F.sum("n").alias("n")).collect()
-
-    totals: dict[str, int] = {c: 0 for c in cols}
-    per_col: dict[str, list[tuple[int, int]]] = {c: [] for c in cols}
-    for r in part_counts:
-        per_col[r["column_name"]].append((r["_pid"], r["n"]))
-        totals[r["column_name"]] += r["n"]
-    wanted = []  # (column, rank, pid, rank offset of the partition)
+    sliced = range_slices(counts, "column_name", "value")
+    spans = slice_offsets(sliced, "column_name", weight="n")
+    totals = {c: (spans[c][-1][2] if c in spans else 0) for c in cols}
+
+    wanted = []  # (column, rank, partition, first rank of the partition's slice)
     for c in cols:
         n = totals[c]
-        if n == 0:
-            continue
-        offsets, running = [], 0
-        for pid, cnt in sorted(per_col[c]):
-            offsets.append((pid, running, running + cnt))
-            running += cnt
-        for q in quantiles:
+        for q in quantiles if n else ():
             pos = (n - 1) * q
             for rank in {int(pos), min(int(pos) + 1, n - 1)}:
-                pid, start, _ = next(o for o in offsets if o[1] <= rank < o[2])
+                pid, start, _ = next(span for span in spans[c] if span[1] <= rank < span[2])
                 wanted.append((c, rank, pid, start))
-    if not wanted:
-        return spark.createDataFrame([], "column_name string, q double, value double")
-
-    targets = spark.createDataFrame(wanted, "column_name string, rank long, _pid int, _start long")
-    pids = sorted({w[2] for w in wanted})
-    w = Window.partitionBy("_pid", "column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    located = (
-        ranged.where(F.col("_pid").isin(pids))
-        .withColumn("_upto", F.sum("n").over(w))
-        .join(F.broadcast(targets), ["_pid", "column_name"])
-        .where((F.col("rank") >= F.col("_start") + F.col("_upto") - F.col("n")) & (F.col("rank") < F.col("_start") + F.col("_upto")))
-        .select("column_name", "rank", "value")
-        .collect()
-    )
-    at = {(r["column_name"], r["rank"]): r["value"] for r in located}
+    at: dict[tuple[str, int], float] = {}
+    if wanted:
+        targets = spark.createDataFrame(wanted, "column_name string, rank long, _pid int, _start long")
+        running = Window.partitionBy("_pid", "column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+        located = (
+            sliced.where(F.col("_pid").isin(sorted({w[2] for w in wanted})))
+            .withColumn("_upto", F.sum("n").over(running))
+            .join(F.broadcast(targets), ["_pid", "column_name"])
+            .where(
+                (F.col("rank") >= F.col("_start") + F.col("_upto") - F.col("n"))
+                & (F.col("rank") < F.col("_start") + F.col("_upto"))
+            )
+            .select("column_name", "rank", "value")
+            .collect()
+        )
+        at = {(r["column_name"], r["rank"]): r["value"] for r in located}
     out = []
     for c in cols:
         n = totals[c]

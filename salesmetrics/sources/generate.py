@@ -14,11 +14,12 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmetrics.functions import month_name
+from salesmetrics.operators.ordering import dense_codes
 from salesmetrics.operators.projections import bounded_broadcast, priced_columns, seasonal_factor
 
 # Sales channels with their relative weights.
@@ -96,8 +97,9 @@ def poisson(u: Column, mean: float = POISSON_MEAN, tail: float = 1e-15) -> Colum
 
 
 def _indexed(df: DataFrame, key: str) -> DataFrame:
-    """Number a small dimension table 0..n-1 in key order."""
-    return df.withColumn("_idx", (F.row_number().over(Window.orderBy(key)) - 1).cast("long"))
+    """Number a dimension table 0..n-1 in key order (keys are unique)."""
+    codes = dense_codes(df.select(F.lit("k").alias("_g"), F.col(key)), "_g", key)
+    return df.join(codes.select(key, F.col("code").cast("long").alias("_idx")), key)
 
 
 def generate_sales(
