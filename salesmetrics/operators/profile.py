@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmetrics.functions import cents_sum, money_sum, parse_date, round_ratio
+from salesmetrics.functions import cents_sum, money_decimal_sum, money_sum, parse_date, round_ratio
 from salesmetrics.operators.aggregates import PARSED_DATE_SQL, _exact_mean_sql, _money_sum_sql
 from salesmetrics.operators.ranking import LEADER_DIMENSIONS, dimension_leaders
 from salesmetrics.schema import NUMERIC_COLUMNS, REQUIRED_COLUMNS
@@ -226,14 +226,14 @@ def validate_sales(df: DataFrame) -> DataFrame:
     present = set(df.columns)
     missing = [c for c in REQUIRED_COLUMNS if c not in present]
     has = {c: c in present for c in ["revenue", "profit", "product_name"]}
-    rev = F.sum(F.col("revenue").try_cast("decimal(18,2)")) if has["revenue"] else F.lit(None).cast("decimal(28,2)")
-    prof = F.sum(F.col("profit").try_cast("decimal(18,2)")) if has["profit"] else F.lit(None).cast("decimal(28,2)")
+    rev = money_decimal_sum("revenue") if has["revenue"] else F.lit(None).cast("decimal(38,2)")
+    prof = money_decimal_sum("profit") if has["profit"] else F.lit(None).cast("decimal(38,2)")
     stats = df.agg(F.count(F.lit(1)).alias("_rows"), rev.alias("_rev"), prof.alias("_prof"))
     if has["product_name"] and has["revenue"]:
         top = (
             df.where(F.col("product_name").isNotNull() & F.col("revenue").isNotNull())
             .groupBy("product_name")
-            .agg(F.sum(F.col("revenue").try_cast("decimal(18,2)")).alias("_t"))
+            .agg(cents_sum("revenue").alias("_t"))
             .orderBy(F.col("_t").desc_nulls_last(), "product_name")
             .limit(1)
             .select(F.col("product_name").alias("_top"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmetrics.functions import cents_sum, round_ratio
+from salesmetrics.functions import cents_sum, money_sum, round_ratio
 from salesmetrics.schema import SALES_SCHEMA
 from salesmetrics.sources.append import FORM_SCHEMA, form_rows
 from salesmetrics.sources.feed import FEED_SCHEMA, LINE_KEYS, type_feed
@@ -112,8 +112,8 @@ def start_monthly_entries(
     accepted = entries.dropDuplicates(["entry_id"]).where(~(F.col("revenue") < 0) | F.col("revenue").isNull())
     monthly = accepted.groupBy(F.date_format("date", "yyyy-MM").alias("year_month")).agg(
         F.count("entry_id").alias("entries"),
-        F.sum(F.col("revenue").try_cast("decimal(18,2)")).alias("_rev"),
-        F.sum(F.col("profit").try_cast("decimal(18,2)")).alias("_prof"),
+        money_sum("revenue").alias("_rev"),
+        money_sum("profit").alias("_prof"),
     )
     result = monthly.select(
         "year_month", "entries", F.col("_rev").cast("double").alias("total_revenue"),
@@ -183,8 +183,8 @@ def start_live_kpis(
     """Line count and exact revenue and profit totals over the lines so far."""
     totals = sales.agg(
         F.count(F.lit(1)).alias("total_orders"),
-        F.sum(F.col("revenue").try_cast("decimal(18,2)")).alias("_rev"),
-        F.sum(F.col("profit").try_cast("decimal(18,2)")).alias("_prof"),
+        money_sum("revenue").alias("_rev"),
+        money_sum("profit").alias("_prof"),
     ).select(
         "total_orders",
         F.col("_rev").cast("double").alias("total_revenue"),
@@ -199,8 +199,8 @@ def start_live_region_summary(
     """The region summary report over the lines so far (one state row per region)."""
     grouped = sales.groupBy("region").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.sum(F.col("revenue").try_cast("decimal(18,2)")).alias("_rev"),
-        F.sum(F.col("profit").try_cast("decimal(18,2)")).alias("_prof"),
+        money_sum("revenue").alias("_rev"),
+        money_sum("profit").alias("_prof"),
         cents_sum("profit_margin_pct").alias("_margin_cents"),
         F.count("profit_margin_pct").alias("_margin_n"),
     )
