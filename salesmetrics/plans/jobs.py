@@ -16,7 +16,7 @@ from salesmetrics.operators import aggregates, features, models, profile, projec
 from salesmetrics.plans import dashboard, notebook
 from salesmetrics.session import work_path
 from salesmetrics.sources import export, feed, generate
-from salesmetrics.sources.tables import read_sales, read_table, table_path
+from salesmetrics.sources.tables import read_sales, read_table, sql_source, table_path
 
 # Cost ratio used when recomputing line prices (middle of the usual 0.55-0.75 range).
 DEFAULT_COST_RATIO = "0.65"
@@ -372,7 +372,7 @@ def export_report_package(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    source = f"parquet.`{table_path(data_dir, 'sales_data')}`"
+    source = sql_source(spark, table_path(data_dir, "sales_data"))
     return export.create_report_views(spark, source)
 
 

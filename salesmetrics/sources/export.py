@@ -133,12 +133,12 @@ def export_report_package(sales: DataFrame, out_dir: str) -> DataFrame:
         rows = []
         for name in PACKAGE_OUTPUTS:
             path = f"{out_dir.rstrip('/')}/{name}"
-            outputs[name].coalesce(1).write.mode("overwrite").parquet(path)
+            outputs[name].coalesce(1).write.mode("errorifexists").parquet(path)
             rows.append((name, title_of(name), spark.read.parquet(path).count()))
     finally:
         shared.unpersist()
     manifest = spark.createDataFrame(rows, "name string, title string, row_count long")
-    manifest.coalesce(1).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/_manifest")
+    manifest.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/_manifest")
     return spark.read.parquet(f"{out_dir.rstrip('/')}/_manifest")
 
 

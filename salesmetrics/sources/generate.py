@@ -188,8 +188,8 @@ def generate_sales(
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV, no index column."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Headed CSV, no index column, into a new folder."""
+    df.write.mode("errorifexists").option("header", True).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = GENERATED_SCHEMA) -> DataFrame:

@@ -2,16 +2,21 @@
 
 Input tables are Parquet under a data folder, one ``<name>.parquet`` each.
 
-A *sales table* written by this library is a Parquet folder split into
-``segment=<name>`` sub-folders: the initial load is one segment and every
+A *sales table* written by this library is a folder of snapshots
+(``snapshot=<time>-<id>``); readers use the newest committed one, so a
+replace is one step and never deletes the previous contents. A snapshot is
+split into ``segment=<name>`` sub-folders: the load is one segment and every
 append (batch or streaming micro-batch) adds its own. Readers see the union
-of the segments; a replace rewrites the whole folder in one write. Segments
-let an append be retried without duplication (a micro-batch overwrites only
-its own segment) and keep appended rows next to the ids they came from.
+of the segments. Segments let a micro-batch be retried without duplication
+(it replaces only its own segment) and keep appended rows next to the ids
+they came from.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +25,7 @@ from salesmetrics.schema import SALES_COLUMNS, SALES_SCHEMA
 
 SEGMENT = "segment"
 BASE_SEGMENT = "base"
+SNAPSHOT = "snapshot"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -36,41 +42,91 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sales_data")
 
 
-def write_sales_table(df: DataFrame, path: str, extra: list[str] | None = None) -> None:
-    """Create or fully replace a sales table with ``df`` as its only segment.
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def new_version_path(path: str, prefix: str = SNAPSHOT) -> str:
+    """A fresh ``<prefix>=<time>-<id>`` folder under ``path``; names sort by time."""
+    return f"{path.rstrip('/')}/{prefix}={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, path: str, prefix: str = SNAPSHOT) -> str | None:
+    """The newest committed ``<prefix>=...`` folder under ``path`` (one with ``_SUCCESS``)."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
+        return None
+    names = sorted(
+        (st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()),
+        reverse=True,
+    )
+    for name in names:
+        if name.startswith(f"{prefix}=") and fs.exists(fs.makeQualified(hpath).suffix(f"/{name}/_SUCCESS")):
+            return f"{path.rstrip('/')}/{name}"
+    return None
+
+
+def current_snapshot(spark: SparkSession, path: str) -> str:
+    """The folder holding the current contents of a sales table.
 
-    ``extra`` names additional columns kept beside the 22 sales columns
-    (such as source file and line).
+    A table written by ``write_sales_table`` keeps each replacement as a new
+    snapshot folder and readers use the newest committed one; any other
+    Parquet path is its own snapshot.
     """
+    return latest_version(spark, path) or path
+
+
+def write_sales_table(df: DataFrame, path: str, extra: list[str] | None = None) -> str:
+    """Create or replace a sales table with ``df`` as its only segment.
+
+    The rows go to a new snapshot folder inside ``path``; readers switch to
+    it when its write commits, in one step, and earlier snapshots are left in
+    place (nothing is deleted). ``extra`` names additional columns kept beside
+    the 22 sales columns (such as source file and line). Returns the snapshot.
+    """
+    target = new_version_path(path)
     cols = [*(extra or []), *SALES_COLUMNS]
     (
         df.select(*cols, F.lit(BASE_SEGMENT).alias(SEGMENT))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy(SEGMENT)
-        .parquet(path)
+        .parquet(target)
     )
+    return target
 
 
 def append_segment(df: DataFrame, path: str, segment: str, replace_segment: bool = False) -> None:
-    """Add ``df`` to the sales table at ``path`` as segment ``segment``.
+    """Add ``df`` to the current snapshot of the sales table as segment ``segment``.
 
-    With ``replace_segment`` a rerun of the same segment overwrites it rather
-    than adding to it, so a retried micro-batch lands once.
+    With ``replace_segment`` a rerun of the same segment replaces that
+    segment (and only it) rather than adding to it, so a retried streaming
+    micro-batch, whose segment only that batch writes, lands once.
     """
     writer = df.withColumn(SEGMENT, F.lit(segment)).write.partitionBy(SEGMENT)
     if replace_segment:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
         writer = writer.mode("append")
-    writer.parquet(path)
+    writer.parquet(current_snapshot(df.sparkSession, path))
 
 
 def read_sales_table(spark: SparkSession, path: str) -> DataFrame:
-    """The 22 sales columns of a sales table folder (all segments)."""
+    """The 22 sales columns of a sales table (all segments of its current snapshot)."""
     schema = T.StructType([*SALES_SCHEMA.fields, T.StructField(SEGMENT, T.StringType())])
-    return spark.read.schema(schema).parquet(path).select(*SALES_COLUMNS)
+    return spark.read.schema(schema).parquet(current_snapshot(spark, path)).select(*SALES_COLUMNS)
 
 
 def read_table_column(spark: SparkSession, path: str, column: str, data_type: str) -> DataFrame:
     """One extra column of a sales table (NULL in segments that lack it)."""
-    return spark.read.schema(f"`{column}` {data_type}, {SEGMENT} string").parquet(path).select(column)
+    return (
+        spark.read.schema(f"`{column}` {data_type}, {SEGMENT} string")
+        .parquet(current_snapshot(spark, path))
+        .select(column)
+    )
+
+
+def sql_source(spark: SparkSession, path: str) -> str:
+    """The current snapshot of a table as a relation for SQL text."""
+    return f"parquet.`{current_snapshot(spark, path)}`"

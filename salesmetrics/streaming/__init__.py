@@ -4,6 +4,7 @@ from salesmetrics.streaming.streams import (
     appended_entries,
     feed_stream,
     form_entry_stream,
+    read_result,
     run_to_end,
     sales_stream,
     start_feed_load,
@@ -17,6 +18,7 @@ __all__ = [
     "appended_entries",
     "feed_stream",
     "form_entry_stream",
+    "read_result",
     "run_to_end",
     "sales_stream",
     "start_feed_load",

@@ -10,8 +10,9 @@ after a failure replaces what it wrote before instead of adding to it. Keys
 that may be re-delivered (entry ids, file lines) are de-duplicated by
 streaming state, which is also in the checkpoint; the state holds one key per
 distinct submission or line. Aggregates (live KPIs) use complete output
-mode: their state is one row per group, and each batch overwrites the result
-table with the whole current answer, which is idempotent.
+mode: their state is one row per group, and each batch writes the whole
+current answer to a new result folder; readers take the newest committed one.
+Rejected ids and quarantined lines are logged per batch attempt.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from salesmetrics.functions import cents_sum, money_sum, round_ratio
 from salesmetrics.schema import SALES_SCHEMA
 from salesmetrics.sources.append import FORM_SCHEMA, form_rows
 from salesmetrics.sources.feed import FEED_SCHEMA, LINE_KEYS, type_feed
-from salesmetrics.sources.tables import append_segment
+from salesmetrics.sources.tables import append_segment, current_snapshot, latest_version, new_version_path
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -75,8 +76,8 @@ def start_form_entry_append(
         (
             batch.where(F.col("revenue") < 0)
             .select("entry_id", F.lit(batch_id).alias("batch_id"))
-            .write.mode("overwrite")
-            .parquet(f"{rejects_path.rstrip('/')}/batch={batch_id:09d}")
+            .write.mode("errorifexists")
+            .parquet(new_version_path(rejects_path, f"batch{batch_id:09d}"))
         )
         batch.unpersist()
 
@@ -95,7 +96,7 @@ def appended_entries(spark: SparkSession, table_path: str) -> DataFrame:
     )
     return (
         spark.read.schema(schema)
-        .parquet(table_path)
+        .parquet(current_snapshot(spark, table_path))
         .where(F.col("entry_id").isNotNull())
         .select("entry_id", "date", "category", "product_name", "brand", "region", "revenue", "profit")
     )
@@ -120,10 +121,7 @@ def start_monthly_entries(
         F.col("_prof").cast("double").alias("total_profit"),
     )
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
-
-    return _start(result, name, checkpoint_dir, write_batch, "complete", available_now)
+    return _start(result, name, checkpoint_dir, _versioned(result_path), "complete", available_now)
 
 
 # ---------------------------------------------------------------- export feed
@@ -155,8 +153,8 @@ def start_feed_load(
         (
             typed.where(F.col("failed_column").isNotNull())
             .select(*LINE_KEYS, "failed_column")
-            .write.mode("overwrite")
-            .parquet(f"{quarantine_path.rstrip('/')}/batch={batch_id:09d}")
+            .write.mode("errorifexists")
+            .parquet(new_version_path(quarantine_path, f"batch{batch_id:09d}"))
         )
         typed.unpersist()
 
@@ -170,13 +168,20 @@ def sales_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1)
     return file_stream(spark, source_dir, SALES_SCHEMA, files_per_batch)
 
 
-def _overwrite(result_path: str):
+def _versioned(result_path: str):
+    """Complete-mode handler: each batch writes the whole answer to a new folder."""
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        batch.write.mode("errorifexists").parquet(new_version_path(result_path, "result"))
 
     return write_batch
 
 
+def read_result(spark: SparkSession, result_path: str) -> DataFrame:
+    """The latest committed answer of a complete-mode stream."""
+    return spark.read.parquet(latest_version(spark, result_path, "result"))
+
+
 def start_live_kpis(
     sales: DataFrame, result_path: str, checkpoint_dir: str, name: str = "live_kpis", available_now: bool = True
 ) -> StreamingQuery:
@@ -190,7 +195,7 @@ def start_live_kpis(
         F.col("_rev").cast("double").alias("total_revenue"),
         F.col("_prof").cast("double").alias("total_profit"),
     )
-    return _start(totals, name, checkpoint_dir, _overwrite(result_path), "complete", available_now)
+    return _start(totals, name, checkpoint_dir, _versioned(result_path), "complete", available_now)
 
 
 def start_live_region_summary(
@@ -211,7 +216,7 @@ def start_live_region_summary(
         F.col("_prof").cast("double").alias("total_profit"),
         (round_ratio("_margin_cents", "_margin_n", digits=0) / 100).alias("average_profit_margin"),
     )
-    return _start(report, name, checkpoint_dir, _overwrite(result_path), "complete", available_now)
+    return _start(report, name, checkpoint_dir, _versioned(result_path), "complete", available_now)
 
 
 def run_to_end(query: StreamingQuery) -> None:

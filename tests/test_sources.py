@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from salesmetrics.operators import aggregates
 from salesmetrics.schema import SALES_COLUMNS
 from salesmetrics.sources import append, export, feed, generate
-from salesmetrics.sources.tables import read_sales, read_sales_table, read_table, write_sales_table
+from salesmetrics.sources.tables import read_sales, read_sales_table, read_table, sql_source, write_sales_table
 
 
 def _feed_row(file_name, line, **fields):
@@ -48,7 +48,7 @@ def test_feed_typing_and_quarantine(spark, scratch):
     assert got[3].quantity == 12 and got[3].revenue == 1000.0
     assert got[11].brand is None and got[11].quantity == -2 and got[11].festival_season is None
     assert got[2].date == "2024-01-02" and got[2].festival_season is False
-    bad = {r.line_number: r.failed_column for r in spark.read.parquet(f"{scratch}/quarantine").collect()}
+    bad = {r.line_number: r.failed_column for r in feed.read_quarantine(spark, f"{scratch}/quarantine").collect()}
     assert bad == {4: "revenue", 5: "discount_percent", 6: "unit_price", 7: "festival_season",
                    8: "quantity", 9: "quantity", 10: "revenue", 12: "unit_price"}
     # Loading again gives the same table.
@@ -111,14 +111,14 @@ def test_report_views_see_rows_appended_later(spark, small_dir, scratch):
     write_sales_table(read_sales(spark, small_dir), table)
     for name in export.REPORT_VIEW_SQL:
         spark.catalog.dropTempView(name)
-    listed = {r.view_name: r.row_count for r in export.create_report_views(spark, f"parquet.`{table}`").collect()}
+    listed = {r.view_name: r.row_count for r in export.create_report_views(spark, sql_source(spark, table)).collect()}
     assert set(listed) == set(export.REPORT_VIEW_SQL)
     entries = spark.createDataFrame(
         [(999_001, dt.datetime(2026, 1, 2), dt.date(2031, 7, 1), "Brand New Category", "p", "b", "North", 10.0, 1.0)],
         append.FORM_SCHEMA,
     )
     append.append_form_entries(entries, table)
-    relisted = {r.view_name: r.row_count for r in export.create_report_views(spark, f"parquet.`{table}`").collect()}
+    relisted = {r.view_name: r.row_count for r in export.create_report_views(spark, sql_source(spark, table)).collect()}
     assert relisted["report_category_summary"] == listed["report_category_summary"] + 1
     assert relisted["report_monthly_summary"] == listed["report_monthly_summary"] + 1
     for name in export.REPORT_VIEW_SQL:
