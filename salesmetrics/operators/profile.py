@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from salesmetrics.functions import cents_sum, money_decimal_sum, money_sum, parse_date, round_ratio
 from salesmetrics.operators.aggregates import PARSED_DATE_SQL, _exact_mean_sql, _money_sum_sql
 from salesmetrics.operators.ranking import LEADER_DIMENSIONS, dimension_leaders
-from salesmetrics.schema import NUMERIC_COLUMNS, REQUIRED_COLUMNS
+from salesmetrics.schema import NUMERIC_COLUMNS, REQUIRED_COLUMNS, SALES_FIELDS
 from salesmetrics.operators.ordering import range_slices, slice_offsets
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -61,6 +61,20 @@ def column_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def _column_profile_sql() -> str:
+    parts = []
+    for i, (name, data_type) in enumerate(SALES_FIELDS):
+        parts.append(
+            f"SELECT '{name}' AS column_name, {i + 1} AS position, '{data_type.simpleString()}' AS data_type, "
+            f"true AS nullable, count(*) FILTER (WHERE \"{name}\" IS NULL) AS null_count FROM sales_data"
+        )
+    return "SELECT * FROM (\n" + "\nUNION ALL\n".join(parts) + ") ORDER BY position"
+
+
+# The table as read: every column nullable, types as stored.
+COLUMN_PROFILE_SQL = _column_profile_sql()
+
+
 def _describe_common(df: DataFrame, cols: list[str]) -> DataFrame:
     """count, mean, sample stddev, min, max per column, as one long table."""
     aggs = []

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmetrics.functions import cell_text, shorten
+from salesmetrics.operators.ranking import RECENT_SALES_SQL
 
 # Rows per printed page: wide reports (more than six columns) fit fewer.
 NARROW_PAGE_ROWS = 28
@@ -88,3 +89,28 @@ def page_plan(spark: SparkSession, datasets: dict[str, DataFrame], titles: dict[
         F.when(F.col("n") > 0, last).cast("int").alias("last_row"),
         "_pos",
     ).orderBy("_pos", "page").drop("_pos")
+
+
+def _report_pages_sql() -> str:
+    text = {
+        "order_id": "order_id", "date": "date", "product_name": "product_name", "category": "category",
+        "brand": "brand", "quantity": "quantity::VARCHAR", "revenue": "revenue::VARCHAR",
+        "profit": "profit::VARCHAR", "city": "city", "region": "region", "sales_channel": "sales_channel",
+        "payment_method": "payment_method",
+    }
+    cells = ", ".join(
+        f"CASE WHEN length(coalesce({v}, '')) > {MAX_CELL_LENGTH} THEN substr({v}, 1, {MAX_CELL_LENGTH - 3}) || '...' "
+        f"ELSE coalesce({v}, '') END AS {k}"
+        for k, v in text.items()
+    )
+    per = WIDE_PAGE_ROWS
+    return f"""
+SELECT ((rank - 1) // {per} + 1)::INTEGER AS page,
+       ((count(*) OVER () + {per - 1}) // {per})::INTEGER AS page_count,
+       (rank - {per} * ((rank - 1) // {per}))::INTEGER AS line, {cells}
+FROM ({RECENT_SALES_SQL}) ORDER BY rank
+"""
+
+
+# The printed recent-sales report (twelve columns, so wide pages).
+REPORT_PAGES_SQL = _report_pages_sql()

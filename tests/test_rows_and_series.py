@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from salesmetrics.operators import aggregates, features, profile, projections, timeseries
+from salesmetrics.operators import aggregates, features, profile, projections, reports, timeseries
 from salesmetrics.plans import dashboard, jobs
 from salesmetrics.sources import export
 from tests.oracle import assert_same
@@ -24,6 +24,8 @@ ORDERED = [
     ("validate_sales", jobs.validate_sales, profile.VALIDATE_SALES_SQL),
     ("annual_summary", jobs.annual_summary, profile.ANNUAL_SUMMARY_SQL),
     ("quick_insights", jobs.quick_insights, dashboard.QUICK_INSIGHTS_SQL),
+    ("column_profile", jobs.column_profile, profile.COLUMN_PROFILE_SQL),
+    ("report_pages", jobs.report_pages, reports.REPORT_PAGES_SQL),
     ("return_rates", jobs.return_rates, aggregates.RETURN_RATES_SQL),
     ("brand_share_by_category", jobs.brand_share_by_category, aggregates.BRAND_SHARE_BY_CATEGORY_SQL),
     ("trend_forecast_by_region", jobs.trend_forecast_by_region, timeseries.TREND_FORECAST_BY_REGION_SQL),
