@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesmetrics.operators import aggregates, projections, ranking, timeseries
 from salesmetrics.schema import SALES_SCHEMA
@@ -128,3 +129,23 @@ def test_seasonal_quantity_is_exact_decimal(spark):
     )
     got = {r.order_id: r.seasonal_quantity for r in projections.seasonal_quantity(df).collect()}
     assert got == {"jan": 23, "may": 1, "oct": 3, "bad": None}
+
+
+def test_empty_table_gives_empty_or_single_null_rows(spark):
+    empty = spark.createDataFrame([], SALES_SCHEMA)
+    assert timeseries.monthly_series(empty).count() == 0
+    assert timeseries.trend_forecast(empty).count() == 0
+    assert timeseries.forecast_chart_data(empty).count() == 0
+    rate = timeseries.run_rate_forecast(empty).collect()
+    assert [(r.forecast, r.months) for r in rate] == [(None, 0)]
+    assert ranking.best_month(empty).count() == 0 and ranking.best_product(empty).count() == 0
+    kpi = aggregates.kpi_totals(empty).first()
+    assert (kpi.total_orders, kpi.total_revenue, kpi.total_profit) == (0, None, None)
+    leaders = ranking.dimension_leaders(empty).collect()
+    assert [r.leader for r in leaders] == [None] * 5
+
+
+def test_lines_without_valid_dates_do_not_forecast(spark, edge):
+    undated = edge.withColumn("date", F.lit("N/A"))
+    assert timeseries.trend_forecast(undated).count() == 0
+    assert timeseries.trend_forecast_by_category(undated).count() == 0
