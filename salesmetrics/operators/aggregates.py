@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from salesmetrics.functions import cents_sum, money_sum, parse_date, round_ratio, year_month
 
-# SQL fragments used by the reference statements below (DuckDB dialect).
+# SQL fragments for the DuckDB statements of the same questions below.
 PARSED_DATE_SQL = (
     r"try_strptime(regexp_extract(date, '^\s*(\d{4}-\d{2}-\d{2})\s*$', 1), '%Y-%m-%d')::DATE"
 )
