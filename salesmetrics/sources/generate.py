@@ -14,13 +14,13 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmetrics.functions import month_name
 from salesmetrics.operators.ordering import dense_codes
-from salesmetrics.operators.projections import bounded_broadcast, priced_columns, seasonal_factor
+from salesmetrics.operators.projections import BROADCAST_ROW_LIMIT, priced_columns, seasonal_factor
 
 # Sales channels with their relative weights.
 SALES_CHANNELS = [("Online", 40), ("Retail Store", 35), ("Distributor", 15), ("Corporate", 10)]
@@ -96,10 +96,19 @@ def poisson(u: Column, mean: float = POISSON_MEAN, tail: float = 1e-15) -> Colum
     return expr.otherwise(F.lit(k + 1))
 
 
-def _indexed(df: DataFrame, key: str) -> DataFrame:
-    """Number a dimension table 0..n-1 in key order (keys are unique)."""
-    codes = dense_codes(df.select(F.lit("k").alias("_g"), F.col(key)), "_g", key)
-    return df.join(codes.select(key, F.col("code").cast("long").alias("_idx")), key)
+def _indexed(df: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """Number a dimension table 0..n-1 in key order (keys are unique); also its size.
+
+    A table within the broadcast limit is numbered by one window over its
+    rows; a larger one by distributed ranks.
+    """
+    n = df.count()
+    if n <= BROADCAST_ROW_LIMIT:
+        numbered = df.withColumn("_idx", (F.row_number().over(Window.orderBy(key)) - 1).cast("long"))
+    else:
+        codes = dense_codes(df.select(F.lit("k").alias("_g"), F.col(key)), "_g", key)
+        numbered = df.join(codes.select(key, F.col("code").cast("long").alias("_idx")), key)
+    return numbered, n
 
 
 def generate_sales(
@@ -113,10 +122,10 @@ def generate_sales(
     partitions: int | None = None,
 ) -> DataFrame:
     """n synthetic sales lines drawn from the catalog and city list."""
-    products = _indexed(catalog.select("product_name", "category", "brands", "price_min", "price_max"), "product_name")
-    places = _indexed(cities.select("city", "region"), "city")
-    n_products = products.count()
-    n_cities = places.count()
+    products, n_products = _indexed(
+        catalog.select("product_name", "category", "brands", "price_min", "price_max"), "product_name"
+    )
+    places, n_cities = _indexed(cities.select("city", "region"), "city")
     lines = spark.range(0, n, numPartitions=partitions) if partitions else spark.range(0, n)
     drawn = lines.select(
         "id",
@@ -133,9 +142,12 @@ def generate_sales(
         weighted_choice(uniform(seed, "return"), RETURN_FLAGS).alias("return_flag"),
         weighted_choice(uniform(seed, "segment"), [(s, 1) for s in CUSTOMER_SEGMENTS]).alias("customer_segment"),
     )
-    joined = drawn.join(
-        bounded_broadcast(products.withColumnRenamed("_idx", "_p")), "_p"
-    ).join(bounded_broadcast(places.withColumnRenamed("_idx", "_c")), "_c")
+    def dim(table: DataFrame, n: int) -> DataFrame:
+        return F.broadcast(table) if n <= BROADCAST_ROW_LIMIT else table
+
+    joined = drawn.join(dim(products.withColumnRenamed("_idx", "_p"), n_products), "_p").join(
+        dim(places.withColumnRenamed("_idx", "_c"), n_cities), "_c"
+    )
     unit_price = F.round(F.col("price_min") + F.col("_up") * (F.col("price_max") - F.col("price_min")), -2)
     seasonal = F.greatest(
         F.lit(1), F.floor(F.col("_q").cast("decimal(10,0)") * seasonal_factor(F.month("date"))).cast("int")
