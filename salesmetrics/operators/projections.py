@@ -232,14 +232,18 @@ def _unique_lookup(lookup: DataFrame, key: str, value: str, alias: str) -> DataF
     return lookup.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(value).alias(alias))
 
 
-def enrich_lookup(df: DataFrame, city_regions: DataFrame, product_catalog: DataFrame) -> DataFrame:
+def enrich_lookup(
+    df: DataFrame, city_regions: DataFrame, product_catalog: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
     """Attach the region of each line's city and the category of its product.
 
-    Keys match exactly as stored; no match or a NULL key gives NULL.
+    Keys match exactly as stored; no match or a NULL key gives NULL. Lookups
+    within ``broadcast_limit`` rows are broadcast; larger ones are joined by
+    shuffle.
     """
-    regions = bounded_broadcast(_unique_lookup(city_regions, "city", "region", "lookup_region"))
+    regions = bounded_broadcast(_unique_lookup(city_regions, "city", "region", "lookup_region"), broadcast_limit)
     categories = bounded_broadcast(
-        _unique_lookup(product_catalog, "product_name", "category", "lookup_category")
+        _unique_lookup(product_catalog, "product_name", "category", "lookup_category"), broadcast_limit
     )
     return (
         df.select("order_id", "city", "product_name")

@@ -337,9 +337,19 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.regression_metrics(rows, "label", "prediction")
 
 
+# Revenue drivers per (application, sales table state): the dashboard refresh
+# and the drivers job share one training of the two models.
+_DRIVERS: OrderedDict[tuple, DataFrame] = OrderedDict()
+
+
 def revenue_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    matrix, names, sources = features.app_feature_matrix(_complete(spark, data_dir))
-    return models.revenue_drivers(features.materialize(matrix), names, sources, k=12, min_rows=50)
+    key = (spark.sparkContext.applicationId, _table_state(spark, table_path(data_dir, "sales_data")))
+    if key not in _DRIVERS:
+        matrix, names, sources = features.app_feature_matrix(_complete(spark, data_dir))
+        _DRIVERS[key] = models.revenue_drivers(features.materialize(matrix), names, sources, k=12, min_rows=50)
+        while len(_DRIVERS) > _FITTED_LIMIT:
+            _DRIVERS.popitem(last=False)
+    return _DRIVERS[key]
 
 
 # ---------------------------------------------------------------- sources and sinks
@@ -397,7 +407,9 @@ def quick_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.dashboard_refresh(_sales(spark, data_dir), EXPLORER_CATEGORY)
+    return dashboard.dashboard_refresh(
+        _sales(spark, data_dir), EXPLORER_CATEGORY, drivers=revenue_drivers(spark, data_dir)
+    )
 
 
 def notebook_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,3 +49,20 @@ def test_recent_sales_is_a_top_k_not_a_full_sort(spark, small_dir):
 def test_explorer_pushes_its_category_filter_to_the_scan(spark, small_dir):
     plan = _plan(jobs.explore_category(spark, small_dir))
     assert "PushedFilters: [IsNotNull(category), EqualTo(category,Phones)]" in plan
+
+
+def test_lookup_join_falls_back_to_shuffle_beyond_the_broadcast_limit(spark, odd_dir):
+    from salesmetrics.operators import projections
+    from salesmetrics.sources.tables import read_sales, read_table
+
+    sales = read_sales(spark, odd_dir)
+    cities, catalog = read_table(spark, odd_dir, "city_regions"), read_table(spark, odd_dir, "product_catalog")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = projections.enrich_lookup(sales, cities, catalog)
+        large = projections.enrich_lookup(sales, cities, catalog, broadcast_limit=10)
+        assert "BroadcastHashJoin" in _plan(small)
+        assert "BroadcastHashJoin" not in _plan(large)
+        assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
