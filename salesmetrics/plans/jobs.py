@@ -529,3 +529,13 @@ def brand_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_forecast_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-month straight-line forecast for every region at once."""
     return timeseries.trend_forecast_by_region(_sales(spark, data_dir), horizon=3, band=0.10)
+
+
+def monthly_satisfaction_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's months against that region's own mean: difference and status."""
+    return timeseries.monthly_satisfaction_by_region(_sales(spark, data_dir))
+
+
+def monthly_series_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free monthly series for every sales channel, each over its own span."""
+    return timeseries.monthly_series_by_channel(_sales(spark, data_dir))

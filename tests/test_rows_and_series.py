@@ -29,6 +29,12 @@ ORDERED = [
     ("return_rates", jobs.return_rates, aggregates.RETURN_RATES_SQL),
     ("brand_share_by_category", jobs.brand_share_by_category, aggregates.BRAND_SHARE_BY_CATEGORY_SQL),
     ("trend_forecast_by_region", jobs.trend_forecast_by_region, timeseries.TREND_FORECAST_BY_REGION_SQL),
+    (
+        "monthly_satisfaction_by_region",
+        jobs.monthly_satisfaction_by_region,
+        timeseries.MONTHLY_SATISFACTION_BY_REGION_SQL,
+    ),
+    ("monthly_series_by_channel", jobs.monthly_series_by_channel, timeseries.MONTHLY_SERIES_BY_CHANNEL_SQL),
     ("sql_scan", jobs.sql_scan, jobs.SQL_SCAN_SQL),
     ("export_report_package", jobs.export_report_package, export.EXPORT_REPORT_PACKAGE_SQL),
     ("paged_report_package", jobs.paged_report_package, export.PAGED_REPORT_PACKAGE_SQL),
