@@ -36,6 +36,9 @@ def report_pages(report: DataFrame, order_by: str = "rank") -> DataFrame:
     spark = report.sparkSession
     cols = [c for c in report.columns if c != order_by]
     per_page = rows_per_page(len(cols))
+    # A report is bounded (a top-k or a grouped summary): keep it for the
+    # count and the layout rather than computing it twice.
+    report = report.persist()
     n = report.count()
     if n == 0:
         placeholder = [(1, 1, 1, EMPTY_REPORT_TEXT, *[""] * (len(cols) - 1))]
