@@ -448,3 +448,35 @@ SELECT category, brand, total_revenue,
             ELSE (sign(c * 1000) * sign(t) * ((2 * abs(c * 1000) + abs(t)) // (2 * abs(t))))::DOUBLE / 10 END AS share_pct
 FROM w ORDER BY category, total_revenue DESC NULLS LAST, brand
 """
+
+
+def segment_summary(df: DataFrame) -> DataFrame:
+    """Lines, revenue, profit and mean margin per customer segment, highest revenue first."""
+    return grouped_measures(df, ["customer_segment"], margin=True).orderBy(*_by_revenue(["customer_segment"]))
+
+
+SEGMENT_SUMMARY_SQL = f"""
+SELECT customer_segment, count(*) AS orders, {_money_sum_sql('revenue')} AS total_revenue,
+       {_money_sum_sql('profit')} AS total_profit,
+       {_exact_mean_sql('profit_margin_pct')} AS average_profit_margin
+FROM sales_data GROUP BY customer_segment
+ORDER BY total_revenue DESC NULLS LAST, customer_segment ASC NULLS LAST
+"""
+
+
+def discount_summary(df: DataFrame) -> DataFrame:
+    """Lines, revenue, profit and mean margin per discount percent, lowest discount first.
+
+    Shows what each discount level brings in and what it does to the margin.
+    """
+    return grouped_measures(df, ["discount_percent"], margin=True).orderBy(
+        F.col("discount_percent").asc_nulls_last()
+    )
+
+
+DISCOUNT_SUMMARY_SQL = f"""
+SELECT discount_percent, count(*) AS orders, {_money_sum_sql('revenue')} AS total_revenue,
+       {_money_sum_sql('profit')} AS total_profit,
+       {_exact_mean_sql('profit_margin_pct')} AS average_profit_margin
+FROM sales_data GROUP BY discount_percent ORDER BY discount_percent ASC NULLS LAST
+"""

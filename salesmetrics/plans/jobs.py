@@ -539,3 +539,13 @@ def monthly_satisfaction_by_region(spark: SparkSession, data_dir: str) -> DataFr
 def monthly_series_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free monthly series for every sales channel, each over its own span."""
     return timeseries.monthly_series_by_channel(_sales(spark, data_dir))
+
+
+def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, revenue, profit and mean margin per customer segment, highest revenue first."""
+    return aggregates.segment_summary(_sales(spark, data_dir))
+
+
+def discount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, revenue, profit and mean margin per discount percent, lowest discount first."""
+    return aggregates.discount_summary(_sales(spark, data_dir))
