@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmetrics.functions import cents_sum, money_decimal_sum, money_sum, parse_date, round_ratio
 from salesmetrics.operators.aggregates import PARSED_DATE_SQL, _exact_mean_sql, _money_sum_sql
-from salesmetrics.operators.ranking import LEADER_DIMENSIONS, dimension_leaders
+from salesmetrics.operators.ranking import LEADER_DIMENSIONS, leaders
 from salesmetrics.schema import NUMERIC_COLUMNS, REQUIRED_COLUMNS, SALES_FIELDS
 from salesmetrics.operators.ordering import range_slices, slice_offsets
 
@@ -302,35 +302,58 @@ SELECT "check", passed, observed FROM (
 
 
 def annual_summary(df: DataFrame) -> DataFrame:
-    """One closing row: crore totals, orders, means, return rate and the leaders."""
-    base = df.agg(
-        cents_sum("revenue").alias("_rev_c"),
-        cents_sum("profit").alias("_prof_c"),
-        F.count(F.lit(1)).alias("total_orders"),
-        F.count("revenue").alias("_rev_n"),
-        cents_sum("profit_margin_pct").alias("_m_c"),
-        F.count("profit_margin_pct").alias("_m_n"),
-        F.count_if(F.col("return_flag") == "Yes").alias("_yes"),
-    ).withColumn("_crore_c", F.lit(1_000_000_000).cast("decimal(38,0)"))
-    summary = base.select(
-        round_ratio("_rev_c", "_crore_c", digits=2).alias("revenue_crore"),
-        round_ratio("_prof_c", "_crore_c", digits=2).alias("profit_crore"),
-        "total_orders",
-        (round_ratio("_m_c", "_m_n", digits=0) / 100).alias("avg_profit_margin"),
-        round_ratio("_yes", "total_orders", digits=2, pre_scale=100).alias("return_rate_pct"),
-        "_rev_c",
-        "_rev_n",
+    """One closing row: crore totals, orders, means, return rate and the leaders.
+
+    One scan: each line is expanded into one entry per leader dimension plus
+    one totals entry, and all of them are aggregated in a single
+    partial-plus-final pass; the totals and the five leaders are both read
+    from that aggregate.
+    """
+    entries = [F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in LEADER_DIMENSIONS]
+    entries.append(F.struct(F.lit("").alias("dimension"), F.lit(None).cast("string").alias("value")))
+    rows = df.select(
+        F.explode(F.array(*entries)).alias("_e"), "revenue", "profit", "profit_margin_pct", "return_flag"
+    ).select("_e.dimension", "_e.value", "revenue", "profit", "profit_margin_pct", "return_flag")
+    grouped = (
+        rows.where((F.col("dimension") == "") | F.col("value").isNotNull())
+        .groupBy("dimension", "value")
+        .agg(
+            cents_sum("revenue").alias("_rev_c"),
+            cents_sum("profit").alias("_prof_c"),
+            F.count(F.lit(1)).alias("_rows"),
+            F.count("revenue").alias("_rev_n"),
+            cents_sum("profit_margin_pct").alias("_m_c"),
+            F.count("profit_margin_pct").alias("_m_n"),
+            F.count_if(F.col("return_flag") == "Yes").alias("_yes"),
+        )
     )
-    summary = summary.withColumn("_rev_n100", (F.col("_rev_n") * 100).cast("decimal(38,0)")).withColumn(
-        "avg_order_value", round_ratio("_rev_c", "_rev_n100", digits=0)
+    totals = grouped.where(F.col("dimension") == "").agg(
+        F.sum("_rev_c").alias("_rev_c"),
+        F.sum("_prof_c").alias("_prof_c"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("total_orders"),
+        F.sum("_rev_n").alias("_rev_n"),
+        F.sum("_m_c").alias("_m_c"),
+        F.sum("_m_n").alias("_m_n"),
+        F.sum("_yes").alias("_yes"),
     )
-    leaders = dimension_leaders(df, LEADER_DIMENSIONS).groupBy().pivot("dimension", LEADER_DIMENSIONS).agg(
-        F.first("leader")
+    summary = (
+        totals.withColumn("_crore_c", F.lit(1_000_000_000).cast("decimal(38,0)"))
+        .withColumn("_rev_n100", (F.col("_rev_n") * 100).cast("decimal(38,0)"))
+        .select(
+            round_ratio("_rev_c", "_crore_c", digits=2).alias("revenue_crore"),
+            round_ratio("_prof_c", "_crore_c", digits=2).alias("profit_crore"),
+            F.col("total_orders").cast("long").alias("total_orders"),
+            round_ratio("_rev_c", "_rev_n100", digits=0).alias("avg_order_value"),
+            (round_ratio("_m_c", "_m_n", digits=0) / 100).alias("avg_profit_margin"),
+            round_ratio("_yes", "total_orders", digits=2, pre_scale=100).alias("return_rate_pct"),
+        )
     )
+    best = leaders(grouped.where(F.col("dimension") != "").select("dimension", "value", "_rev_c"), "value", "_rev_c", ["dimension"])
     names = dict(zip(LEADER_DIMENSIONS, ["top_product", "top_city", "top_brand", "top_channel", "best_quarter"]))
-    leaders = leaders.select(*[F.col(d).alias(n) for d, n in names.items()])
+    wide = best.groupBy().pivot("dimension", LEADER_DIMENSIONS).agg(F.first("value"))
+    wide = wide.select(*[F.col(d).alias(n) for d, n in names.items()])
     # Both sides are single aggregate rows.
-    return summary.crossJoin(leaders).select(
+    return summary.crossJoin(wide).select(
         "revenue_crore", "profit_crore", "total_orders", "avg_order_value", "avg_profit_margin",
         "return_rate_pct", *names.values(),
     )

@@ -149,3 +149,10 @@ def test_lines_without_valid_dates_do_not_forecast(spark, edge):
     undated = edge.withColumn("date", F.lit("N/A"))
     assert timeseries.trend_forecast(undated).count() == 0
     assert timeseries.trend_forecast_by_category(undated).count() == 0
+
+
+def test_annual_summary_of_an_empty_table_is_one_row(spark):
+    from salesmetrics.operators import profile
+
+    rows = profile.annual_summary(spark.createDataFrame([], SALES_SCHEMA)).collect()
+    assert len(rows) == 1 and rows[0].total_orders == 0 and rows[0].top_product is None
