@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmetrics.functions import cents_sum, money_decimal_sum, money_sum, parse_date, round_ratio
 from salesmetrics.operators.aggregates import PARSED_DATE_SQL, _exact_mean_sql, _money_sum_sql
-from salesmetrics.operators.ranking import LEADER_DIMENSIONS, leaders
+from salesmetrics.operators.ranking import LEADER_DIMENSIONS, leader_key
 from salesmetrics.schema import NUMERIC_COLUMNS, REQUIRED_COLUMNS, SALES_FIELDS
 from salesmetrics.operators.ordering import range_slices, slice_offsets
 
@@ -327,17 +327,26 @@ def annual_summary(df: DataFrame) -> DataFrame:
             F.count_if(F.col("return_flag") == "Yes").alias("_yes"),
         )
     )
-    totals = grouped.where(F.col("dimension") == "").agg(
-        F.sum("_rev_c").alias("_rev_c"),
-        F.sum("_prof_c").alias("_prof_c"),
-        F.coalesce(F.sum("_rows"), F.lit(0)).alias("total_orders"),
-        F.sum("_rev_n").alias("_rev_n"),
-        F.sum("_m_c").alias("_m_c"),
-        F.sum("_m_n").alias("_m_n"),
-        F.sum("_yes").alias("_yes"),
+    # One global aggregate over the grouped rows: totals from the totals entry,
+    # each leader by min_by over its own dimension's rows (NULL keys skipped).
+    total = F.col("dimension") == ""
+    key = leader_key("value", "_rev_c")
+    names = dict(zip(LEADER_DIMENSIONS, ["top_product", "top_city", "top_brand", "top_channel", "best_quarter"]))
+    final = grouped.agg(
+        F.sum(F.when(total, F.col("_rev_c"))).alias("_rev_c"),
+        F.sum(F.when(total, F.col("_prof_c"))).alias("_prof_c"),
+        F.coalesce(F.sum(F.when(total, F.col("_rows"))), F.lit(0)).alias("total_orders"),
+        F.sum(F.when(total, F.col("_rev_n"))).alias("_rev_n"),
+        F.sum(F.when(total, F.col("_m_c"))).alias("_m_c"),
+        F.sum(F.when(total, F.col("_m_n"))).alias("_m_n"),
+        F.sum(F.when(total, F.col("_yes"))).alias("_yes"),
+        *[
+            F.min_by(F.when(F.col("dimension") == d, F.col("value")), F.when(F.col("dimension") == d, key)).alias(n)
+            for d, n in names.items()
+        ],
     )
-    summary = (
-        totals.withColumn("_crore_c", F.lit(1_000_000_000).cast("decimal(38,0)"))
+    return (
+        final.withColumn("_crore_c", F.lit(1_000_000_000).cast("decimal(38,0)"))
         .withColumn("_rev_n100", (F.col("_rev_n") * 100).cast("decimal(38,0)"))
         .select(
             round_ratio("_rev_c", "_crore_c", digits=2).alias("revenue_crore"),
@@ -346,17 +355,9 @@ def annual_summary(df: DataFrame) -> DataFrame:
             round_ratio("_rev_c", "_rev_n100", digits=0).alias("avg_order_value"),
             (round_ratio("_m_c", "_m_n", digits=0) / 100).alias("avg_profit_margin"),
             round_ratio("_yes", "total_orders", digits=2, pre_scale=100).alias("return_rate_pct"),
+            *names.values(),
         )
     )
-    best = leaders(grouped.where(F.col("dimension") != "").select("dimension", "value", "_rev_c"), "value", "_rev_c", ["dimension"])
-    names = dict(zip(LEADER_DIMENSIONS, ["top_product", "top_city", "top_brand", "top_channel", "best_quarter"]))
-    wide = best.groupBy().pivot("dimension", LEADER_DIMENSIONS).agg(F.first("value"))
-    wide = wide.select(*[F.col(d).alias(n) for d, n in names.items()])
-    # Both sides are single aggregate rows.
-    return summary.crossJoin(wide).select(
-        "revenue_crore", "profit_crore", "total_orders", "avg_order_value", "avg_profit_margin",
-        "return_rate_pct", *names.values(),
-    )
 
 
 def _annual_summary_sql() -> str:
