@@ -549,3 +549,11 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def discount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, revenue, profit and mean margin per discount percent, lowest discount first."""
     return aggregates.discount_summary(_sales(spark, data_dir))
+
+
+def feed_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw export lines, then count quarantined lines per file and failing column."""
+    out = work_path(spark, "feed_quarantine_report")
+    raw = spark.read.schema(feed.FEED_SCHEMA).parquet(table_path(data_dir, "sales_feed"))
+    feed.load_sales_feed(raw, f"{out}/sales_table", f"{out}/quarantine")
+    return feed.quarantine_report(feed.read_quarantine(spark, f"{out}/quarantine"))

@@ -6,7 +6,7 @@ import pytest
 
 from salesmetrics.operators import aggregates, features, profile, projections, reports, timeseries
 from salesmetrics.plans import dashboard, jobs
-from salesmetrics.sources import export
+from salesmetrics.sources import export, feed
 from tests.oracle import assert_same
 
 ORDERED = [
@@ -36,6 +36,7 @@ ORDERED = [
     ),
     ("monthly_series_by_channel", jobs.monthly_series_by_channel, timeseries.MONTHLY_SERIES_BY_CHANNEL_SQL),
     ("sql_scan", jobs.sql_scan, jobs.SQL_SCAN_SQL),
+    ("feed_quarantine_report", jobs.feed_quarantine_report, feed.QUARANTINE_REPORT_SQL),
     ("export_report_package", jobs.export_report_package, export.EXPORT_REPORT_PACKAGE_SQL),
     ("paged_report_package", jobs.paged_report_package, export.PAGED_REPORT_PACKAGE_SQL),
 ]
