@@ -65,7 +65,7 @@ def hash_thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     for used in range(LEVEL_BITS, HASH_BITS + 1, LEVEL_BITS):
         rest = HASH_BITS - used
         inside = rows.join(
-            bounded_broadcast(state.withColumnRenamed("source", "of")),
+            bounded_broadcast(state.select(F.col("source").alias("of"), "budget", "bucket")),
             F.col("source").eqNullSafe(F.col("of")) & (F.shiftright("h", rest + LEVEL_BITS) == F.col("bucket")),
         )
         finer = inside.groupBy("source", F.shiftright("h", rest).alias("bucket")).agg(
