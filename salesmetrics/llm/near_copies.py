@@ -25,8 +25,8 @@ from salesmetrics.session import checkpoint_root
 
 SKETCH = 48
 # Retained values that two similar documents share at least. With 48 values and a similarity
-# of 0.8 about 38 are shared; fewer than 20 happen once in 10 ** 9 pairs.
-SHARED = 20
+# of 0.8 about 38 are shared; fewer than 24 happen about once in a million pairs.
+SHARED = 24
 # Estimates this far below the wanted similarity (five standard errors) are not checked further.
 MARGIN = 0.3
 
@@ -62,7 +62,10 @@ def sketches(docs: DataFrame, id_col: str, text_col: str, words: int, full: bool
 
 
 def inverted_lists(sets: DataFrame, similarity: float) -> DataFrame:
-    """(value, node): lists of retained values in which every two similar sets meet.
+    """(value, node, rank): lists of retained values in which every two similar sets meet.
+
+    ``rank`` is how many retained values other sets have too: most in the text that
+    a group of copies derives from, which therefore makes the best pivot.
 
     Two similar sets share many retained values, so they also share one of the
     rarest of each. Only these are listed, and common phrases, however many
@@ -81,10 +84,10 @@ def inverted_lists(sets: DataFrame, similarity: float) -> DataFrame:
         # values that no other set retains are the rarest of all
         .withColumn("n", (rarest - (kept - F.size("values"))).cast("int"))
         .where("n > 0")
-        .select("node", F.explode(F.slice("values", 1, F.col("n"))).alias("listed"))
-        .select("node", "listed.value")
+        .select("node", F.size("values").alias("rank"), F.explode(F.slice("values", 1, F.col("n"))).alias("listed"))
+        .select("node", "rank", "listed.value")
     )
-    return listed.join(listed.groupBy("value").count().where("count > 1"), "value").select("value", "node")
+    return listed.join(listed.groupBy("value").count().where("count > 1"), "value").select("value", "node", "rank")
 
 
 def estimated(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -165,7 +168,7 @@ def near_copies(
         # Every list names some pivots, which all its members are compared with. Members that are not
         # pivots stay, unless the list now lies in one component, and meet more pivots in the next round.
         part = F.pmod(F.xxhash64("node", F.lit(pivots)), F.lit(pivots))
-        chosen = lists.groupBy("value", part.alias("part")).agg(F.min(F.struct("node", "root")).alias("pivot"))
+        chosen = lists.groupBy("value", part.alias("part")).agg(F.max(F.struct("rank", "node", "root")).alias("pivot"))
         chosen = chosen.select("value", F.col("pivot.node").alias("a"), F.col("pivot.root").alias("root_a")).checkpoint()
         pairs = (
             lists.join(chosen, "value")
@@ -181,7 +184,7 @@ def near_copies(
             roots = connected(known).checkpoint()
             rest = rest.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         open_lists = rest.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        lists = rest.join(open_lists.select("value"), "value", "left_semi").select("value", "node", "root").checkpoint()
+        lists = rest.join(open_lists.select("value"), "value", "left_semi").select("value", "node", "rank", "root").checkpoint()
         pivots *= 8
     if roots is None:
         roots = sets.select("node", F.col("node").alias("root")).limit(0)
