@@ -10,6 +10,7 @@ from salesmetrics.llm.exact_copies import exact_copies
 from salesmetrics.llm.mixing import mix_sources
 from salesmetrics.llm.near_copies import near_copies
 from salesmetrics.llm.quality import resample
+from salesmetrics.llm.repeated_text import remove_repeats
 from salesmetrics.llm.sharding import place_in_shards
 from salesmetrics.llm.toxicity import score_toxicity, train_toxicity
 from salesmetrics.llm.url_rules import judge_urls
@@ -71,3 +72,10 @@ def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the group of near copies (by word pairs) that it belongs to, and whether it stays."""
     return near_copies(read_table(spark, data_dir, "documents"), words=2)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the bytes and stretches that smaller documents hold already, and a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )

@@ -47,7 +47,7 @@ _powers: dict[str, np.ndarray] = {}
 def _power(base: np.uint64, n: int, name: str) -> np.ndarray:
     have = _powers.get(name)
     if have is None or len(have) < n:
-        have = np.full(max(n, HASH_BYTES + 1), base, np.uint64)
+        have = np.full(max(n, 2 * HASH_BYTES), base, np.uint64)
         have[0] = 1
         have = _powers[name] = np.multiply.accumulate(have)
     return have[:n]
@@ -119,6 +119,21 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return out
 
 
+def gram_hashes(data: np.ndarray, n: int) -> np.ndarray:
+    """64-bit hashes of all ``n``-byte strings of ``data``, one for each place where one begins."""
+    if len(data) < n:
+        return np.empty(0, np.uint64)
+    out = np.empty(len(data) - n + 1, np.uint64)
+    for lo in range(0, len(out), HASH_BYTES):
+        piece = _BYTE_VALUES[data[lo : lo + HASH_BYTES + n - 1]]
+        sums = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum(piece * _power(_ODD, len(piece), "up"), out=sums[1:])
+        value = (sums[n:] - sums[:-n]) * _power(_ODD_INVERSE, len(sums) - n, "down")
+        value ^= value >> np.uint64(32)
+        out[lo : lo + HASH_BYTES] = value * np.uint64(0xD6E8FEB86659FD93)
+    return out
+
+
 def shingles_of(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, first): the ``n``-word shingles of each text in order, repeats included.
 
