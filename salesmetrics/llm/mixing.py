@@ -90,6 +90,29 @@ def hash_thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     )
 
 
+def document_hash(id_col: str, text_col: str):
+    """60 bits that decide when a document is taken; the same on every run."""
+    return F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.coalesce(F.col(text_col), F.lit(""))), 64 - HASH_BITS)
+
+
+def repeats_by_source(rows: DataFrame, weights: Sequence[float], share: float, max_repeats: float) -> DataFrame:
+    """(source, source_size, target, passes, threshold) from rows (source, size, h).
+
+    A document is taken ``passes`` times, and once more if its hash is below the threshold.
+    """
+    targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, max_repeats)
+    passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    targets = targets.withColumn("passes", passes).checkpoint()
+    rest = F.col("target") - F.col("passes") * F.col("source_size")
+    thresholds = hash_thresholds(rows, targets.select("source", rest.alias("budget")))
+    threshold = F.when(F.col("passes") < max_repeats, F.col("threshold")).otherwise(0)
+    return (
+        targets.join(thresholds.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+        .select("source", "source_size", "target", "passes", threshold.alias("threshold"))
+        .checkpoint()
+    )
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Sequence[float] = (3, 1, 2),
@@ -99,7 +122,7 @@ def mix_sources(
     text_col: str = "text",
     source_col: str = "source",
 ) -> DataFrame:
-    """One row per row of ``docs``: id, h, size, source_size, target, repeats and taken.
+    """One row per row of ``docs``: id, source, size, source_size, target, repeats and taken.
 
     ``repeats`` says how often the mix takes the document, ``taken`` how many
     words that gives. A source whose target is above its size gives every
@@ -107,26 +130,52 @@ def mix_sources(
     repeat id and text share a hash and are taken together; reruns agree.
     """
     checkpoint_root(docs.sparkSession)
-    text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(
         F.col(id_col).alias("id"),
         F.col(source_col).alias("source"),
-        F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
-        F.shiftrightunsigned(F.xxhash64(F.col(id_col), text), 64 - HASH_BITS).alias("h"),
+        F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD)).cast("long").alias("size"),
+        document_hash(id_col, text_col).alias("h"),
     ).checkpoint()
-    targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, max_repeats)
-    passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    targets = targets.withColumn("passes", passes).checkpoint()
-    thresholds = hash_thresholds(
-        rows, targets.select("source", (F.col("target") - F.col("passes") * F.col("source_size")).alias("budget"))
-    )
-    plan = targets.join(thresholds.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-    repeats = F.col("passes") + ((F.col("h") < F.col("threshold")) & (F.col("passes") < max_repeats)).cast("long")
+    plan = repeats_by_source(rows, weights, share, max_repeats).withColumnRenamed("source", "of")
     return (
-        rows.join(bounded_broadcast(plan.drop("of").withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("repeats", repeats)
+        rows.join(bounded_broadcast(plan), F.col("source").eqNullSafe(F.col("of")))
+        .withColumn("repeats", F.col("passes") + (F.col("h") < F.col("threshold")).cast("long"))
         .select(
-            F.col("id").alias(id_col), "h", "size", "source_size", "target", "repeats",
+            F.col("id").alias(id_col),
+            F.col("source").alias(source_col),
+            "size",
+            "source_size",
+            "target",
+            "repeats",
             (F.col("size") * F.col("repeats")).alias("taken"),
         )
     )
+
+
+def mixed_documents(
+    docs: DataFrame,
+    weights: Sequence[float] = (3, 1, 2),
+    share: float = 1.5,
+    max_repeats: float = 2.0,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+) -> DataFrame:
+    """The rows of ``docs``, each as often as ``mix_sources`` takes it. Texts are filtered, not shuffled."""
+    checkpoint_root(docs.sparkSession)
+    rows = docs.select(
+        F.col(source_col).alias("source"),
+        F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD)).cast("long").alias("size"),
+        document_hash(id_col, text_col).alias("h"),
+    ).checkpoint()
+    plan = repeats_by_source(rows, weights, share, max_repeats).select(
+        F.col("source").alias("_of"), F.col("passes").alias("_passes"), F.col("threshold").alias("_threshold")
+    )
+    whole = F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("_row")
+    tagged = docs.select(whole, docs[source_col].alias("_source"), document_hash(id_col, text_col).alias("_h"))
+    times = F.col("_passes") + (F.col("_h") < F.col("_threshold")).cast("long")
+    return (
+        tagged.join(bounded_broadcast(plan), F.col("_source").eqNullSafe(F.col("_of")))
+        .select("_row", F.explode(F.array_repeat(F.lit(0), times.cast("int"))).alias("_n"))
+        .select("_row.*")
+    )
