@@ -27,6 +27,8 @@ SKETCH = 48
 # Retained values that two similar documents share at least. With 48 values and a similarity
 # of 0.8 about 38 are shared; fewer than 24 happen about once in a million pairs.
 SHARED = 24
+# How many members of an inverted list all others are compared with, round by round.
+PIVOTS = (1, 8)
 # Estimates this far below the wanted similarity (five standard errors) are not checked further.
 MARGIN = 0.3
 
@@ -106,18 +108,53 @@ def estimated(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     )
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets have the wanted similarity."""
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+def full_sets(nodes: DataFrame, docs: DataFrame, sets: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
+    """(node, set) with all shingles of the sets named by ``nodes``; other sets and repeats may come along."""
     wanted = sets.join(nodes, "node", "left_semi").select(F.col("id").alias("_id"))
     texts = docs.select(id_col, text_col).join(bounded_broadcast(wanted), F.col(id_col).eqNullSafe(F.col("_id")), "left_semi")
-    full = sketches(texts, id_col, text_col, words, full=True).groupBy("node").agg(F.first("sketch").alias("set")).checkpoint()
+    return sketches(texts, id_col, text_col, words, full=True).select("node", F.col("sketch").alias("set")).checkpoint()
+
+
+def confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets have the wanted similarity."""
     common = F.size(F.array_intersect("set_a", "set_b"))
     return (
         pairs.join(full.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
         .join(full.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b")
         .where(common * 100 >= (F.size("set_a") + F.size("set_b") - common) * percent)
         .select("a", "b")
+        .distinct()
+    )
+
+
+def possible_pairs(full: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of full sets in different components that can still be similar; loses none.
+
+    With shingles in order of rarity, two sets that have no shingle in common
+    before a certain place can at most share what follows it. In a large group
+    of copies this rules out nearly all pairs that are not similar.
+    """
+    values = full.dropDuplicates(["node"]).select("node", F.size("set").alias("size"), F.explode("set").alias("value"))
+    often = values.groupBy("value").count().where("count > 1")
+    ranked = (
+        values.join(often, "value", "left")
+        .groupBy("node", "size")
+        .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("count", F.lit(1)).alias("count"), "value"))).alias("values"))
+    )
+    first = (F.col("size") - F.ceil(F.col("size") * percent / 100 - 1e-9) + 1).cast("int")
+    listed = (
+        ranked.select("node", "size", F.posexplode(F.slice("values", 1, first)).alias("place", "listed"))
+        .where("listed.count > 1")
+        .join(roots, "node", "left")
+        .select("node", "size", F.coalesce("root", "node").alias("root"), "listed.value", (F.col("size") - F.col("place")).alias("rest"))
+        .checkpoint()
+    )
+    a, b = (listed.select("value", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "root", "rest")]) for x in "ab")
+    reach = F.least("rest_a", "rest_b") * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent
+    return (
+        a.join(b, (a["value"] == b["value"]) & (F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b")) & reach)
+        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+        .distinct()
     )
 
 
@@ -138,7 +175,8 @@ def connected(links: DataFrame) -> DataFrame:
         edges = small.union(least.select("u", "least")).distinct().checkpoint()
         now = tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
         if now == before:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(edges.select("v", "v").distinct())
+            stars = edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
+            return stars.union(edges.select("v", "v").distinct()).checkpoint()
         before = now
 
 
@@ -163,31 +201,35 @@ def near_copies(
         .checkpoint()
     )
     lists = inverted_lists(sets, similarity).withColumn("root", F.col("node")).checkpoint()
-    roots, pivots = None, 1
-    while lists.head(1):
-        # Every list names some pivots, which all its members are compared with. Members that are not
-        # pivots stay, unless the list now lies in one component, and meet more pivots in the next round.
-        part = F.pmod(F.xxhash64("node", F.lit(pivots)), F.lit(pivots))
-        chosen = lists.groupBy("value", part.alias("part")).agg(F.max(F.struct("rank", "node", "root")).alias("pivot"))
-        chosen = chosen.select("value", F.col("pivot.node").alias("a"), F.col("pivot.root").alias("root_a")).checkpoint()
+    roots = sets.select("node", F.col("node").alias("root")).limit(0)
+    for n in PIVOTS:
+        # All members of a list are compared with its pivots. The others stay in the list for another
+        # look only if it does not lie in one component then.
+        part = F.pmod(F.xxhash64("node", F.lit(n)), F.lit(n))
+        pivots = lists.groupBy("value", part.alias("part")).agg(F.max(F.struct("rank", "node", "root")).alias("pivot"))
+        pivots = pivots.select("value", F.col("pivot.node").alias("a"), F.col("pivot.root").alias("root_a")).checkpoint()
         pairs = (
-            lists.join(chosen, "value")
+            lists.join(pivots, "value")
             .where("root <> root_a")
             .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
             .distinct()
         )
         likely = estimated(pairs, sets, similarity).checkpoint()
-        rest = lists.join(chosen.select("value", F.col("a").alias("node")), ["value", "node"], "left_anti")
-        if likely.head(1):
-            links = confirmed(likely, docs, sets, id_col, text_col, words, percent)
-            known = links if roots is None else links.union(roots.select("node", "root"))
-            roots = connected(known).checkpoint()
-            rest = rest.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        open_lists = rest.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        lists = rest.join(open_lists.select("value"), "value", "left_semi").select("value", "node", "rank", "root").checkpoint()
-        pivots *= 8
-    if roots is None:
-        roots = sets.select("node", F.col("node").alias("root")).limit(0)
+        ends = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
+        links = confirmed(likely, full_sets(ends, docs, sets, id_col, text_col, words), percent)
+        roots = connected(links.union(roots.select("node", "root")))
+        rest = (
+            lists.join(pivots.select("value", F.col("a").alias("node")), ["value", "node"], "left_anti")
+            .drop("root")
+            .join(roots, "node", "left")
+            .select("value", "node", "rank", F.coalesce("root", "node").alias("root"))
+        )
+        split = rest.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        lists = rest.join(split.select("value"), "value", "left_semi").checkpoint()
+    if lists.head(1):  # what no pivot has settled is compared by full sets
+        full = full_sets(lists.select("node").distinct(), docs, sets, id_col, text_col, words)
+        links = confirmed(possible_pairs(full, roots, percent), full, percent)
+        roots = connected(links.union(roots.select("node", "root")))
     groups = sets.select("node", "id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = groups.groupBy("root").agg(F.min("id").alias("component_id"))
     named = groups.join(first, "root").select("node", "component_id")
