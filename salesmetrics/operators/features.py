@@ -45,14 +45,8 @@ def _flags() -> list[Column]:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than task slots over all slots.
-
-    A large table already has many partitions and is left as is; a small one
-    stored as a single row group would otherwise keep all per-row feature
-    work in one task.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    """Deal the rows out evenly; adaptive execution chooses the number of partitions by size."""
+    return df.hint("rebalance")
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def dataset_overview(df: DataFrame) -> DataFrame:
         money_sum("revenue").alias("total_revenue"),
         money_sum("profit").alias("total_profit"),
         F.avg("profit_margin_pct").alias("avg_profit_margin"),
-        (F.lit(100.0) * F.count_if(F.col("return_flag") == "Yes") / F.count(F.lit(1))).alias("return_rate_pct"),
+        F.try_divide(F.lit(100.0) * F.count_if(F.col("return_flag") == "Yes"), F.count(F.lit(1))).alias("return_rate_pct"),
     )
 
 

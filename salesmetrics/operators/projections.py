@@ -168,7 +168,8 @@ PARSE_DATES_SQL = f"SELECT order_id, date, {PARSED_DATE_SQL} AS parsed_date FROM
 def complete_cases(df: DataFrame) -> DataFrame:
     """The sixteen modelling columns (date parsed), lines with none missing."""
     cols = [parse_date("date").alias("date") if c == "date" else F.col(c) for c in MODEL_COLUMNS]
-    return df.select(*cols).dropna(how="any")
+    rows = df.select(*cols)
+    return rows.where(" AND ".join(f"{c} IS NOT NULL" for c in rows.columns))
 
 
 COMPLETE_CASES_SQL = (

@@ -7,8 +7,6 @@ the result DataFrame (lazily, where the job does not write).
 
 from __future__ import annotations
 
-from collections import OrderedDict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -318,34 +316,10 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- models
 
 
-# Fitted notebook models per (application, sales table state), so the jobs that
-# look at the same four models (each model alone, the comparison, the chart
-# data, the importances) fit each model once. The key includes the table's
-# size, file count and modification time, so a changed table refits.
-_FITTED: OrderedDict[tuple, tuple[DataFrame, dict]] = OrderedDict()
-_FITTED_LIMIT = 4
-
-
-def _table_state(spark: SparkSession, path: str) -> tuple:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(hpath)
-    return (path, summary.getLength(), summary.getFileCount(), fs.getFileStatus(hpath).getModificationTime())
 
 
 def _fitted_models(spark: SparkSession, data_dir: str, names: list[str]) -> models.ModelComparison:
-    key = (spark.sparkContext.applicationId, _table_state(spark, table_path(data_dir, "sales_data")))
-    if key not in _FITTED:
-        _FITTED[key] = (standardize(spark, data_dir), {})
-        while len(_FITTED) > _FITTED_LIMIT:
-            _FITTED.popitem(last=False)
-    _FITTED.move_to_end(key)
-    standardized, fitted = _FITTED[key]
-    missing = [n for n in names if n not in fitted]
-    if missing:
-        fitted.update(models.fit_models(standardized, missing, features.NOTEBOOK_FEATURES).models)
-    return models.comparison_of({n: fitted[n] for n in names}, standardized, features.NOTEBOOK_FEATURES)
+    return models.fit_models(standardize(spark, data_dir), names, features.NOTEBOOK_FEATURES)
 
 
 def _single_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -395,20 +369,10 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.regression_metrics(rows, "label", "prediction")
 
 
-# Revenue drivers per (application, sales table state): the dashboard refresh
-# and the drivers job share one training of the two models.
-_DRIVERS: OrderedDict[tuple, DataFrame] = OrderedDict()
-
-
 def revenue_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eleven numeric features then one 0/1 per one-hot slot."""
-    key = (spark.sparkContext.applicationId, _table_state(spark, table_path(data_dir, "sales_data")))
-    if key not in _DRIVERS:
-        matrix, names, sources = features.app_feature_matrix(_complete(spark, data_dir))
-        _DRIVERS[key] = models.revenue_drivers(features.materialize(matrix), names, sources, k=12, min_rows=50)
-        while len(_DRIVERS) > _FITTED_LIMIT:
-            _DRIVERS.popitem(last=False)
-    return _DRIVERS[key]
+    """The twelve features that weigh most in two tree models of the revenue."""
+    matrix, names, sources = features.app_feature_matrix(_complete(spark, data_dir))
+    return models.revenue_drivers(features.materialize(matrix), names, sources, k=12, min_rows=50)
 
 
 # ---------------------------------------------------------------- sources and sinks
@@ -456,7 +420,7 @@ def report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paged_report_package(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight report datasets: seven from one grouping-sets aggregate, plus."""
+    """Pages, rows and columns of each dataset of the printed report package."""
     datasets = export.report_datasets(_sales(spark, data_dir))
     titles = {n: export.title_of(n) for n in datasets}
     return reports.page_plan(spark, datasets, titles)

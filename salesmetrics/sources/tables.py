@@ -38,8 +38,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``sales_data`` table of a data folder, as stored."""
-    return read_table(spark, data_dir, "sales_data")
+    """The 22 sales columns of a data folder's ``sales_data`` table, from its newest load on."""
+    return spark.read.parquet(current_snapshot(spark, table_path(data_dir, "sales_data"))).select(*SALES_COLUMNS)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -128,5 +128,8 @@ def read_table_column(spark: SparkSession, path: str, column: str, data_type: st
 
 
 def sql_source(spark: SparkSession, path: str) -> str:
-    """The current snapshot of a table as a relation for SQL text."""
-    return f"parquet.`{current_snapshot(spark, path)}`"
+    """A sales table as a relation for SQL text, which reads the newest load whenever it runs."""
+    if latest_version(spark, path) is None:
+        return f"parquet.`{path}`"
+    newest = f"(SELECT max({SNAPSHOT}) FROM parquet.`{path}`)"
+    return f"(SELECT {', '.join(SALES_COLUMNS)} FROM parquet.`{path}` WHERE {SNAPSHOT} = {newest})"

@@ -54,6 +54,17 @@ def _start(df: DataFrame, name: str, checkpoint_dir: str, handler: Callable, mod
 # ---------------------------------------------------------------- form submissions
 
 
+def _replace_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write rows as partition ``batch_id`` of one table; a retried batch replaces only itself."""
+    (
+        rows.withColumn("batch_id", F.lit(batch_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
+
+
 def start_form_entry_append(
     entries: DataFrame,
     table_path: str,
@@ -73,12 +84,7 @@ def start_form_entry_append(
         batch = batch.persist()
         accepted = batch.where(~(F.col("revenue") < 0) | F.col("revenue").isNull())
         append_segment(form_rows(accepted), table_path, f"stream-{name}-{batch_id:09d}", replace_segment=True)
-        (
-            batch.where(F.col("revenue") < 0)
-            .select("entry_id", F.lit(batch_id).alias("batch_id"))
-            .write.mode("errorifexists")
-            .parquet(new_version_path(rejects_path, f"batch{batch_id:09d}"))
-        )
+        _replace_batch(batch.where(F.col("revenue") < 0).select("entry_id"), rejects_path, batch_id)
         batch.unpersist()
 
     return _start(unique, name, checkpoint_dir, write_batch, "append", available_now)
@@ -150,12 +156,8 @@ def start_feed_load(
         typed = type_feed(batch).persist()
         loaded = typed.where(F.col("failed_column").isNull()).drop("failed_column")
         append_segment(loaded, table_path, f"stream-{name}-{batch_id:09d}", replace_segment=True)
-        (
-            typed.where(F.col("failed_column").isNotNull())
-            .select(*LINE_KEYS, "failed_column")
-            .write.mode("errorifexists")
-            .parquet(new_version_path(quarantine_path, f"batch{batch_id:09d}"))
-        )
+        failed = typed.where(F.col("failed_column").isNotNull()).select(*LINE_KEYS, "failed_column")
+        _replace_batch(failed, quarantine_path, batch_id)
         typed.unpersist()
 
     return _start(unique, name, checkpoint_dir, write_batch, "append", available_now)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from salesmetrics.plans import jobs
 from salesmetrics.operators import features, models, projections
 from salesmetrics.sources.tables import read_sales
 
@@ -135,3 +136,14 @@ def test_label_codes_follow_code_point_order(spark):
     ).select("product_name", *[F.lit("x").alias(c) for c in features.CATEGORICAL_COLUMNS if c != "product_name"])
     codes = {r.value: r.code for r in features.label_encode(df).where("column_name = 'product_name'").collect()}
     assert codes == {"Veltrix": 0, "Veltrix ": 1, "Zeta": 2, "veltrix": 3}
+
+
+def test_forest_does_not_depend_on_how_rows_arrive(spark, small_dir):
+    standardized = jobs.standardize(spark, small_dir).checkpoint()
+    found = []
+    for parts in (4, 8):
+        train, test = models.split_frames(standardized.repartition(parts))
+        fitted = models.fit_forest(train, models.ForestSettings(trees=5))
+        found.append(sorted(r["predicted"] for r in models.predict(fitted, test).collect()))
+        train.unpersist()
+    assert found[0] == found[1]

@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from salesmetrics.plans import jobs
 from salesmetrics.operators import aggregates
 from salesmetrics.schema import SALES_COLUMNS
 from salesmetrics.sources import append, export, feed, generate
@@ -143,3 +144,17 @@ def test_shared_scan_reports_equal_the_individual_reports(spark, odd_dir):
     for name, df in single.items():
         assert shared[name].columns == df.columns, name
         assert shared[name].collect() == df.collect(), name
+
+
+def test_reports_read_only_the_newest_load(spark, small_dir, scratch):
+    table = f"{scratch}/sales_data.parquet"
+    rows = read_table(spark, small_dir, "sales_data")
+    write_sales_table(rows, table)
+    write_sales_table(rows.where("region = 'East'"), table)
+    east = rows.where("region = 'East'").count()
+    assert jobs.kpi_totals(spark, scratch).first()[0] == east
+    assert len(jobs._sales(spark, scratch).columns) == 22
+    relation = sql_source(spark, table)
+    assert spark.sql(f"SELECT count(*) FROM {relation}").first()[0] == east
+    write_sales_table(rows, table)
+    assert spark.sql(f"SELECT count(*) FROM {relation}").first()[0] == rows.count()
