@@ -18,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmetrics.llm.steps import free_finished_shuffles
 from salesmetrics.llm.words import Texts, gram_hashes, span_hashes, text_slices
-from salesmetrics.session import checkpoint_root
+from salesmetrics.session import work_path
 
-# Bytes of the short strings whose hashes choose the sampled positions.
-SEED_BYTES = 16
+# Bytes of the short strings whose hashes choose the sampled positions. Longer ones are sampled
+# more densely; shorter ones recur by chance, and each such pair has to be compared by windows.
+SEED_BYTES = 20
 
 
 def window_samples(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -145,17 +147,19 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     nothing and take nothing from others.
     """
     spark = docs.sparkSession
-    checkpoint_root(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     named = texts.where("id is not null")
-    found = (
+    repeats = work_path(spark, "repeats")
+    (
         sampled_suffixes(named, length)
         .repartition(parts, "sample")
         .sortWithinPartitions("sample", "context", "id")
         .mapInArrow(induced, "id long, start int, windows int, whole boolean")
-        .checkpoint()
+        .write.parquet(repeats)
     )
+    free_finished_shuffles(spark)
+    found = spark.read.parquet(repeats)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,4 +206,6 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
             yield pa.record_batch([batch["id"], *columns, pa.array(kept, pa.binary())], names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     schema = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    return texts.join(spans, "id", "left").mapInArrow(cut, schema).withColumnRenamed("id", id_col)
+    # The same rows of text as for the windows, so that Spark shuffles them once for both joins.
+    cuts = named.join(spans, "id", "left").unionByName(texts.where("id is null"), allowMissingColumns=True)
+    return cuts.mapInArrow(cut, schema).withColumnRenamed("id", id_col)
