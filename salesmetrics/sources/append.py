@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmetrics.schema import FORM_COLUMNS, SALES_FIELDS
-from salesmetrics.sources.tables import append_segment, read_table_column
+from salesmetrics.sources.tables import BASE_SEGMENT, append_segment, read_appended_column
 
 FORM_SCHEMA = (
     "entry_id long, submitted_at timestamp, date date, category string, product_name string, "
@@ -46,16 +46,19 @@ def split_submissions(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
+def not_landed(entries: DataFrame, table_path: str, but: str = BASE_SEGMENT) -> DataFrame:
+    """The submissions whose id no appended segment holds, apart from the segment ``but``."""
+    landed = read_appended_column(entries.sparkSession, table_path, "entry_id", "long", but)
+    return entries.join(landed.where(F.col("entry_id").isNotNull()), "entry_id", "left_anti")
+
+
 def append_form_entries(entries: DataFrame, table_path: str, rejects_path: str | None = None) -> DataFrame:
     """Append accepted, not-yet-landed submissions to the sales table.
 
     Returns the rejected entry ids (also written to ``rejects_path`` if given).
     """
-    spark = entries.sparkSession
     accepted, rejected = split_submissions(entries)
-    landed = read_table_column(spark, table_path, "entry_id", "long").where(F.col("entry_id").isNotNull())
-    fresh = accepted.join(landed, "entry_id", "left_anti")
-    append_segment(form_rows(fresh), table_path, f"form-{uuid.uuid4().hex[:12]}")
+    append_segment(form_rows(not_landed(accepted, table_path)), table_path, f"form-{uuid.uuid4().hex[:12]}")
     if rejects_path:
         rejected.write.mode("append").parquet(rejects_path)
     return rejected

@@ -83,6 +83,9 @@ def _grouped_report(shared: DataFrame, name: str) -> DataFrame:
     cols = [*keys, "orders", "total_revenue", "total_profit"]
     by_revenue = [F.col("total_revenue").desc_nulls_last(), *[F.col(k).asc_nulls_last() for k in keys]]
     if name == "executive_summary":
+        # a global aggregate of its one row, so that an empty table has a summary too
+        totals = ["total_revenue", "total_profit", "_rev_cents", "_rev_n", "_margin_cents", "_margin_n"]
+        rows = rows.agg(F.coalesce(F.max("orders"), F.lit(0)).alias("orders"), *[F.max(c).alias(c) for c in totals])
         return rows.select(
             F.col("orders").alias("total_orders"),
             "total_revenue",
@@ -146,11 +149,14 @@ def export_report_package(sales: DataFrame, out_dir: str) -> DataFrame:
 # by {source}; they keep no row order.
 REPORT_VIEW_SQL = {
     "report_region_summary": """
-        SELECT region, count(*) AS orders,
-               CAST(sum(try_cast(revenue AS DECIMAL(18,2))) AS DOUBLE) AS total_revenue,
-               CAST(sum(try_cast(profit AS DECIMAL(18,2))) AS DOUBLE) AS total_profit,
-               CAST(round(avg(try_cast(profit_margin_pct AS DECIMAL(18,2))), 2) AS DOUBLE) AS average_profit_margin
-        FROM {source} GROUP BY region""",
+        SELECT region, orders, total_revenue, total_profit,
+               CASE WHEN n > 0 THEN sign(cents) * ((2 * abs(cents) + n) div (2 * n)) / 100 END AS average_profit_margin
+        FROM (SELECT region, count(*) AS orders,
+                     CAST(sum(try_cast(revenue AS DECIMAL(18,2))) AS DOUBLE) AS total_revenue,
+                     CAST(sum(try_cast(profit AS DECIMAL(18,2))) AS DOUBLE) AS total_profit,
+                     sum(CAST(100 * try_cast(profit_margin_pct AS DECIMAL(18,2)) AS DECIMAL(20,0))) AS cents,
+                     count(try_cast(profit_margin_pct AS DECIMAL(18,2))) AS n
+              FROM {source} GROUP BY region)""",
     "report_monthly_summary": r"""
         SELECT date_format(try_to_date(regexp_extract(date, '^\\s*(\\d{{4}}-\\d{{2}}-\\d{{2}})\\s*$', 1), 'yyyy-MM-dd'), 'yyyy-MM') AS year_month,
                count(*) AS orders,

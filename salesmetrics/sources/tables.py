@@ -118,11 +118,20 @@ def read_sales_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(current_snapshot(spark, path)).select(*SALES_COLUMNS)
 
 
-def read_table_column(spark: SparkSession, path: str, column: str, data_type: str) -> DataFrame:
-    """One extra column of a sales table (NULL in segments that lack it)."""
+def read_appended_column(spark: SparkSession, path: str, column: str, data_type: str, but: str = BASE_SEGMENT) -> DataFrame:
+    """One extra column of the segments appended to a sales table (NULL where they lack it).
+
+    The load itself is not opened, nor is the segment named ``but``. A table
+    that does not exist yet has no appended rows.
+    """
+    snapshot = current_snapshot(spark, path)
+    fs, folder = _fs(spark, snapshot)
+    if not fs.exists(folder):
+        return spark.createDataFrame([], f"`{column}` {data_type}")
     return (
         spark.read.schema(f"`{column}` {data_type}, {SEGMENT} string")
-        .parquet(current_snapshot(spark, path))
+        .parquet(snapshot)
+        .where(F.col(SEGMENT).isNull() | ~F.col(SEGMENT).isin(BASE_SEGMENT, but))
         .select(column)
     )
 

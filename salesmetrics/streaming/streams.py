@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmetrics.functions import cents_sum, money_sum, round_ratio
 from salesmetrics.schema import SALES_SCHEMA
-from salesmetrics.sources.append import FORM_SCHEMA, form_rows
+from salesmetrics.sources.append import FORM_SCHEMA, form_rows, not_landed
 from salesmetrics.sources.feed import FEED_SCHEMA, LINE_KEYS, type_feed
 from salesmetrics.sources.tables import append_segment, current_snapshot, latest_version, new_version_path
 
@@ -76,14 +76,17 @@ def start_form_entry_append(
     """Append accepted submissions from a stream to the sales table.
 
     One row per entry_id (state), negative revenue rejected and its id
-    recorded, everything else appended as entered (seven filled columns).
+    recorded, everything else appended as entered (seven filled columns). Ids
+    that a batch append has landed already are skipped.
     """
     unique = entries.dropDuplicates(["entry_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         accepted = batch.where(~(F.col("revenue") < 0) | F.col("revenue").isNull())
-        append_segment(form_rows(accepted), table_path, f"stream-{name}-{batch_id:09d}", replace_segment=True)
+        segment = f"stream-{name}-{batch_id:09d}"
+        # a retried batch replaces its own segment, whose ids therefore do not count as landed
+        append_segment(form_rows(not_landed(accepted, table_path, segment)), table_path, segment, replace_segment=True)
         _replace_batch(batch.where(F.col("revenue") < 0).select("entry_id"), rejects_path, batch_id)
         batch.unpersist()
 

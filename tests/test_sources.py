@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from salesmetrics.plans import jobs
 from salesmetrics.operators import aggregates
 from salesmetrics.schema import SALES_COLUMNS
+from salesmetrics import streaming
 from salesmetrics.sources import append, export, feed, generate
 from salesmetrics.sources.tables import read_sales, read_sales_table, read_table, sql_source, write_sales_table
 
@@ -97,6 +98,34 @@ def test_append_lands_each_entry_once(spark, small_dir, scratch):
     assert form.where(F.col("city").isNotNull() | F.col("quantity").isNotNull()).count() == 0
 
 
+def test_stream_skips_entries_that_a_batch_append_landed(spark, small_dir, scratch):
+    table = f"{scratch}/sales"
+    write_sales_table(read_sales(spark, small_dir).limit(10), table)
+    entries = read_table(spark, small_dir, "manual_entries")
+    entries.coalesce(1).write.parquet(f"{scratch}/arrivals")
+    append.append_form_entries(entries.where("entry_id % 2 = 0"), table)
+    stream = streaming.form_entry_stream(spark, f"{scratch}/arrivals")
+    streaming.run_to_end(streaming.start_form_entry_append(stream, table, f"{scratch}/rejected", f"{scratch}/checkpoint"))
+    ids = streaming.appended_entries(spark, table).select("entry_id")
+    want = entries.where("revenue >= 0 or revenue is null").select("entry_id").distinct()
+    assert ids.exceptAll(want).count() == 0 and want.exceptAll(ids).count() == 0
+
+
+def test_report_of_an_empty_table_has_a_summary(spark, small_dir):
+    empty = read_sales(spark, small_dir).limit(0)
+    summary = export.report_datasets(empty)["executive_summary"].collect()
+    assert summary == aggregates.executive_summary(empty).collect() and len(summary) == 1
+
+
+def test_region_view_rounds_margins_once(spark, scratch):
+    # the mean is just under 0.015, which rounding to six decimals first would lift to 0.02
+    margins = spark.range(4_000_000).selectExpr("'North' AS region", "1.0D AS revenue", "1.0D AS profit",
+                                                "IF(id % 2 = 0 OR id = 1, 0.01D, 0.02D) AS profit_margin_pct")
+    margins.createOrReplaceTempView("margins")
+    sql = export.REPORT_VIEW_SQL["report_region_summary"].format(source="margins")
+    assert spark.sql(sql).first().average_profit_margin == 0.01
+
+
 def test_report_package_manifest(spark, small_dir, scratch):
     manifest = export.export_report_package(read_sales(spark, small_dir), f"{scratch}/pkg").collect()
     got = {r.name: (r.title, r.row_count) for r in manifest}
