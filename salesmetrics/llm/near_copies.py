@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmetrics.llm.steps import free_finished_shuffles
 from salesmetrics.llm.words import mix, shingles_of, text_slices, words_of
 from salesmetrics.operators.projections import bounded_broadcast
 from salesmetrics.session import checkpoint_root
@@ -201,6 +202,7 @@ def near_copies(
         .checkpoint()
     )
     lists = inverted_lists(sets, similarity).withColumn("root", F.col("node")).checkpoint()
+    free_finished_shuffles(docs.sparkSession)
     roots = sets.select("node", F.col("node").alias("root")).limit(0)
     for n in PIVOTS:
         # All members of a list are compared with its pivots. The others stay in the list for another
@@ -215,9 +217,12 @@ def near_copies(
             .distinct()
         )
         likely = estimated(pairs, sets, similarity).checkpoint()
+        free_finished_shuffles(docs.sparkSession)
         ends = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
         links = confirmed(likely, full_sets(ends, docs, sets, id_col, text_col, words), percent)
         roots = connected(links.union(roots.select("node", "root")))
+        del links  # and with it the full sets
+        free_finished_shuffles(docs.sparkSession)
         rest = (
             lists.join(pivots.select("value", F.col("a").alias("node")), ["value", "node"], "left_anti")
             .drop("root")
@@ -226,6 +231,7 @@ def near_copies(
         )
         split = rest.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
         lists = rest.join(split.select("value"), "value", "left_semi").checkpoint()
+        free_finished_shuffles(docs.sparkSession)
     if lists.head(1):  # what no pivot has settled is compared by full sets
         full = full_sets(lists.select("node").distinct(), docs, sets, id_col, text_col, words)
         links = confirmed(possible_pairs(full, roots, percent), full, percent)
