@@ -55,7 +55,7 @@ def sketches(docs: DataFrame, id_col: str, text_col: str, words: int, full: bool
             for hashes in shingle_sets(batch.column(1), words):
                 size.append(len(hashes))
                 node.append(int(mix(mix(hashes.view(np.uint64)).sum(keepdims=True)).view(np.int64)[0]) if len(hashes) else None)
-                kept.append(hashes if full else hashes[:SKETCH])
+                kept.append(hashes if full else hashes[:SKETCH].copy())  # a view would hold on to the whole set
             columns = [batch.column(0), pa.array(size, pa.int64()), pa.array(node, pa.int64())]
             yield pa.record_batch([*columns, pa.array(kept, pa.list_(pa.int64()))], names=["id", "size", "node", "sketch"])
 

@@ -75,6 +75,8 @@ def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Text
         hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + max_bytes, side="right")) - 1)
         yield Texts(lo, data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo])
         lo = hi
+    # Python workers live on between stages, and Arrow would keep the memory of earlier batches
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass
