@@ -280,11 +280,15 @@ class ValidationError(ValueError):
 
 
 def assert_valid(checks: DataFrame) -> DataFrame:
-    """Fail when any check row did not pass; return the checks otherwise."""
-    failed = [r["check"] for r in checks.where(~F.col("passed")).select("check").collect()]
+    """Fail when any check row did not pass; return the checks otherwise.
+
+    The few check rows are computed once and returned as they were judged.
+    """
+    rows = checks.collect()
+    failed = [r["check"] for r in rows if not r["passed"]]
     if failed:
         raise ValidationError("sales table failed checks: " + ", ".join(failed))
-    return checks
+    return checks.sparkSession.createDataFrame(rows, checks.schema)
 
 
 VALIDATE_SALES_SQL = """

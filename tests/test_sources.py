@@ -80,6 +80,26 @@ def test_generator_is_deterministic_and_round_trips_through_csv(spark, small_dir
     assert with_brands.where(~F.array_contains("brands", F.col("brand"))).count() == 0
 
 
+def test_headed_csv_replaces_the_table(spark, small_dir, scratch):
+    catalog = read_table(spark, small_dir, "product_catalog")
+    cities = read_table(spark, small_dir, "city_regions")
+    made = generate.generate_sales(spark, catalog, cities, n=300).withColumn("date", F.col("date").cast("string"))
+    generate.write_csv(made, f"{scratch}/csv")
+    for _ in range(2):  # loading again replaces the table
+        loaded = feed.load_headed_csv(spark, f"{scratch}/csv", f"{scratch}/headed", f"{scratch}/failed")
+    assert loaded.count() == 300 and loaded.exceptAll(made.select(SALES_COLUMNS)).count() == 0
+    # A file made up for the test: columns in reverse, one more column, a repeated line and a damaged one.
+    names = [*reversed(SALES_COLUMNS), "note"]
+    good = {**dict.fromkeys(SALES_COLUMNS, ""), "product_name": '"5"" tablet, blue"', "quantity": " 2 ", "festival_season": "True", "note": "x"}
+    rows = [good, good, {**good, "revenue": "1_5"}]
+    with open(f"{scratch}/odd.csv", "w") as out:
+        out.write("\n".join([",".join(names), *[",".join(r[n] for n in names) for r in rows]]))
+    loaded = feed.load_headed_csv(spark, f"{scratch}/odd.csv", f"{scratch}/headed", f"{scratch}/failed").collect()
+    assert [(r.product_name, r.quantity, r.festival_season, r.revenue) for r in loaded] == [('5" tablet, blue', 2, True, None)] * 2
+    failed = feed.read_quarantine(spark, f"{scratch}/failed").collect()
+    assert [(r.file_name, r.raw.revenue, r.failed_column) for r in failed] == [("odd.csv", "1_5", "revenue")]
+
+
 def test_append_lands_each_entry_once(spark, small_dir, scratch):
     sales = read_sales(spark, small_dir)
     table = f"{scratch}/sales"
