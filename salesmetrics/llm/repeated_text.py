@@ -80,12 +80,13 @@ def induced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeats among sorted suffixes (sample, context, id, start, windows).
 
     A suffix whose context stands in a smaller document repeats as a whole
-    (``whole``). The first suffix of each context may share a part of it with
-    another context of the same sample; if there is one, both are passed on.
-    Only the last suffix is carried over, however many share a sample.
+    (``whole``). Any other may share a part of its context with another context
+    of the same sample; if there is one, it is passed on, as often as its
+    document holds it. While a sample has one context, the suffixes of the
+    smallest document are carried over, which take less room than its text.
     """
     names = ["id", "start", "windows", "whole"]
-    last, held = None, None  # (sample, context, smallest id) and the first suffix of a sample so far without a second context
+    last, held, several = None, [], False  # (sample, context, smallest id); suffixes carried over; whether the last sample has more contexts
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -95,21 +96,19 @@ def induced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
         smallest = np.where(block >= 0, id_[block], last[2] if last else 0)
         whole = id_ > smallest
-        second = new & ~new_sample
-        part = second.copy()
-        # the first suffix of a sample is compared once a second context turns up
-        opens = np.maximum.accumulate(np.where(new_sample, np.arange(len(new)), -1))
-        owner = opens[second]
-        part[owner[owner >= 0]] = True
-        if held and (owner < 0).any():
-            yield pa.record_batch([pa.array([v], t) for v, t in zip(held, (pa.int64(), pa.int32(), pa.int32(), pa.bool_()))], names=names)
-            held = None
-        out = whole | part
-        yield pa.record_batch([pa.array(x[out]) for x in (id_, start, windows, whole)], names=names)
-        last = (sample[-1], context[-1], smallest[-1])
-        if opens[-1] >= 0:
-            at = opens[-1]
-            held = None if part[at] else (id_[at], start[at], windows[at], False)
+        group = np.cumsum(new_sample)  # 0 is the last sample of the batch before
+        shared = np.bincount(group, new & ~new_sample) > 0
+        if not new_sample[0]:
+            shared[0] |= several
+            if shared[0]:
+                yield from held
+        if new_sample.any() or shared[0]:
+            held = []
+        rows = pa.record_batch([pa.array(x) for x in (id_, start, windows, whole)], names=names)
+        yield rows.filter(pa.array(whole | shared[group]))
+        last, several = (sample[-1], context[-1], smallest[-1]), shared[-1]
+        if not several:
+            held.append(rows.filter(pa.array(~whole & (group == group[-1]))))
 
 
 def repeated_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,9 +6,11 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
+
 from salesmetrics.llm.exact_copies import exact_copies
 from salesmetrics.llm.near_copies import keep_one_of_each, near_copies
-from salesmetrics.llm.repeated_text import remove_repeats
+from salesmetrics.llm.repeated_text import induced, remove_repeats
 
 ODD = [None, "", " \t\n", "one", "one", "One two", "one  two", "é à ü", "a b " * 3000]
 
@@ -88,9 +90,7 @@ def test_one_of_each_group_stays_with_all_columns(documents):
     assert sorted(r["doc_id"] for r in kept.collect()) == want
 
 
-def test_repeated_passages(documents):
-    shared = " ".join(prose(3, 30))
-    texts = [*corpus(), f"é {shared} tail", f"head {shared}", shared[:49], shared[:50], "ab" * 200, "ba" * 300]
+def check_repeats(documents, texts):
     found = {r["doc_id"]: r for r in remove_repeats(documents(texts)).collect()}
     seen = set()
     for i, text in enumerate(texts):
@@ -107,6 +107,30 @@ def test_repeated_passages(documents):
         assert (row["n_bytes"], row["n_removed"], row["n_spans"], bytes(row["kept"])) == (len(data), sum(gone), spans, left)
 
 
+def test_repeated_passages(documents):
+    shared = " ".join(prose(3, 30))
+    check_repeats(documents, [*corpus(), f"é {shared} tail", f"head {shared}", shared[:49], shared[:50], "ab" * 200, "ba" * 300])
+
+
+def test_passages_that_a_document_holds_twice_in_equal_surroundings(documents):
+    texts = []
+    for seed in range(100, 120):
+        line, around, other = " ".join(prose(seed, 12)), " ".join(prose(seed + 100, 12)), " ".join(prose(seed + 200, 12))
+        texts += [f"{other} {line} {other}", f"{around} {line} {around} " * 3]
+    check_repeats(documents, texts)
+
+
+def test_sorted_suffixes_may_be_split_anywhere():
+    rows = [(1, 1, 4), (1, 1, 4), (1, 1, 6), (1, 2, 3), (1, 2, 3), (2, 1, 5), (2, 1, 5), (2, 1, 7), (3, 1, 2), (3, 2, 2), (3, 2, 2), (3, 3, 9)]
+    sample, context, id_ = (pa.array(x, pa.int64()) for x in zip(*rows))
+    start = pa.array(range(len(rows)), pa.int32())
+    batch = pa.record_batch([sample, context, id_, start, start], names=["sample", "context", "id", "start", "windows"])
+    for size in range(1, len(rows) + 1):
+        parts = [batch.slice(i, size) for i in range(0, len(rows), size)]
+        found = {(r["start"], r["whole"]) for part in induced(iter(parts)) for r in part.to_pylist()}
+        assert found == {(i, i in (2, 7)) for i in range(len(rows)) if i not in (5, 6)}
+
+
 def test_empty_tables(documents):
     none = documents([]).where("false")
     assert exact_copies(none).count() == near_copies(none).count() == keep_one_of_each(none).count() == remove_repeats(none).count() == 0
