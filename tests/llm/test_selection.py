@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import textwrap
 from collections import Counter
 
 import pyarrow as pa
 import pytest
 
 from salesmetrics.llm.decontamination import drop_leaked, leaked_items
-from salesmetrics.llm.licenses import scan_licenses
+from salesmetrics.llm.licenses import FULL_TEXTS, NOTICES, scan_licenses
 from salesmetrics.llm.mixing import mix_sources, mixed_documents
 from salesmetrics.llm.quality import keep_good, largest_from, resample
 from salesmetrics.llm.sharding import place_in_shards, slot_table
@@ -142,3 +143,24 @@ def test_files_inherit_the_nearest_license(spark):
     rows = spark.createDataFrame([(p, t) for p, (t, _, _) in files.items()], "path string, text string")
     found = {r["path"]: (r["license"], r["from_directory"]) for r in scan_licenses(rows).collect()}
     assert found == {p: (license_, above) for p, (_, license_, above) in files.items()}
+
+
+def test_full_license_texts_and_wrapped_notices(spark):
+    full = dict(FULL_TEXTS)
+    notice = {license_: " ".join(text.split()) for license_, text in NOTICES}
+    header = textwrap.indent(textwrap.fill(notice["GPL-3.0"], 50), "# ")
+    code = "\n".join(f"value_{i} = compute({i})" for i in range(300))
+    files = {
+        "gpl/COPYING": (full["GPL-3.0"], "GPL-3.0", None),
+        "gpl/a.py": (code, "GPL-3.0", "gpl"),
+        "lgpl/COPYING": (textwrap.fill(full["LGPL-3.0"], 60), "LGPL-3.0", None),
+        "mpl/LICENSE": (full["MPL-2.0"], "MPL-2.0", None),
+        "b.py": (f"#!/usr/bin/python\n# Sorts parcels by weight.\n#\n{header}\n{code}", "GPL-3.0", None),
+        "c.py": (f"{code}\n# Licensed under the Apache License,\n# Version 2.0; see NOTICE\n{code}", "Apache-2.0", None),
+        "d.js": (f"/* {notice['MIT']} */\n{code}", "MIT", None),
+        "e.py": (f"# You need a license to drive.\n{code}\n# This version is free of errors.", None, None),
+        "own/LICENSE": ("All rights reserved. You may not copy, change or pass on this program or any part of it.", None, None),
+    }
+    rows = spark.createDataFrame([(p, t) for p, (t, _, _) in files.items()], "path string, text string")
+    found = {r["path"]: (r["license"], r["from_directory"]) for r in scan_licenses(rows).collect()}
+    assert found == {p: (license_, above) for p, (_, license_, above) in files.items()}
