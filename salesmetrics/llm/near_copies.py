@@ -254,14 +254,21 @@ def near_copies(
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near copies; all columns stay.
 
-    Rows that repeat an id and a text come back once. Documents without an id
-    cannot be told apart and all stay.
+    Rows that repeat an id and a text come back once; one id may stand for
+    several texts, which are judged one by one. Documents without an id cannot be
+    told apart and all stay.
     """
-    found = near_copies(docs, words, percent, id_col, text_col).where(F.col(id_col).isNotNull()).checkpoint()
-    dropped = found.where("not kept").select(id_col).distinct()
-    left = docs.join(bounded_broadcast(dropped), id_col, "left_anti").select(docs.columns)
-    repeated = found.where("kept").groupBy(id_col).count().where("count > 1").select(id_col).checkpoint()
+    key = F.struct(F.col(id_col).alias("key_id"), F.xxhash64(text_col).alias("key_text"))
+    keyed = docs.select(F.when(F.col(id_col).isNotNull(), key).alias("key"), F.col(text_col).alias("text"))
+    found = near_copies(keyed, words, percent, "key", "text").where("key is not null").checkpoint()
+
+    def among(keys: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+        same = (F.col(id_col) == F.col("key_id")) & (F.xxhash64(text_col) == F.col("key_text"))
+        return rows.join(bounded_broadcast(keys), same, how)
+
+    left = among(found.where("not kept").select("key.*").distinct(), docs, "left_anti")
+    repeated = found.where("kept").groupBy("key").count().where("count > 1").select("key.*").checkpoint()
     if not repeated.head(1):
         return left
-    once = left.join(bounded_broadcast(repeated), id_col, "left_semi").dropDuplicates([id_col, text_col])
-    return left.join(bounded_broadcast(repeated), id_col, "left_anti").unionByName(once)
+    once = among(repeated, left, "left_semi").dropDuplicates([id_col, text_col])
+    return among(repeated, left, "left_anti").unionByName(once)

@@ -90,6 +90,15 @@ def test_one_of_each_group_stays_with_all_columns(documents):
     assert sorted(r["doc_id"] for r in kept.collect()) == want
 
 
+def test_texts_that_share_an_id_are_judged_one_by_one(documents):
+    first, other, last = (prose(seed, 120) for seed in (1, 2, 3))
+    texts = [" ".join(x) for x in (first, edited(first, 5, 2), other, last, edited(last, 5, 2))]
+    docs = documents(texts).selectExpr("element_at(array(0L, 1L, 1L, 2L, 2L), int(doc_id) + 1) as doc_id", "text")
+    kept = [(r["doc_id"], r["text"]) for r in keep_one_of_each(docs).collect()]
+    assert {(0, texts[0]), (1, texts[2])} < set(kept)
+    assert len(kept) == 3 and {i for i, _ in kept} == {0, 1, 2}
+
+
 def check_repeats(documents, texts):
     found = {r["doc_id"]: r for r in remove_repeats(documents(texts)).collect()}
     seen = set()
