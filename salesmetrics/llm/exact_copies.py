@@ -30,7 +30,8 @@ def exact_copies(
     Of equal texts the document with the largest id stays. A null text counts
     as empty; a null id is smaller than any other. Rows that repeat both id and
     text are one document and come back once. ``text_sha256`` is null for a
-    text that never had to be read in full, unless ``digest_all`` asks for it.
+    text whose length and beginning no other row shares, unless ``digest_all``
+    asks for it.
     """
     checkpoint_root(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -59,6 +60,8 @@ def exact_copies(
         tagged = rows.select("id", "n_bytes", "prefix", digest.alias("sha")).join(
             together, ["n_bytes", "prefix"], "left"
         )
+        if not digest_all:
+            tagged = tagged.withColumn("sha", F.when(F.col("compare"), F.col("sha")))
     tagged = tagged.select("id", "sha", F.coalesce("compare", F.lit(False)).alias("compare")).checkpoint()
     alone = tagged.where("not compare").select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "sha"

@@ -53,6 +53,13 @@ def test_exact_copies_of_repeated_rows_and_null_ids(spark):
     assert found == {(1, 1, 2, True), (None, 1, 2, False), (None, None, 1, True)}
 
 
+def test_only_compared_texts_have_a_digest(documents):
+    for limit in (500_000, 0):
+        found = {r["doc_id"]: r["text_sha256"] for r in exact_copies(documents(["alone", "twice", "twice"]), broadcast_groups=limit).collect()}
+        twice = hashlib.sha256(b"twice").hexdigest()
+        assert found == {0: None, 1: twice, 2: twice}
+
+
 def groups(texts, n, percent):
     sets, smallest = [], list(range(len(texts)))
     for text in texts:
