@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmetrics.llm.decontamination import leaked_items
 from salesmetrics.llm.exact_copies import exact_copies
+from salesmetrics.llm.language_model import score_texts, train_pairs
 from salesmetrics.llm.mixing import mix_sources
 from salesmetrics.llm.near_copies import near_copies
 from salesmetrics.llm.quality import resample
@@ -79,3 +80,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log10 probability, by a model of the four fifths of documents that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 1
+    model = train_pairs(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
