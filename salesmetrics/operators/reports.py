@@ -59,10 +59,12 @@ def report_pages(report: DataFrame, order_by: str = "rank") -> DataFrame:
     )
 
 
-def page_plan(spark: SparkSession, datasets: dict[str, DataFrame], titles: dict[str, str]) -> DataFrame:
+def page_plan(
+    spark: SparkSession, datasets: dict[str, DataFrame], titles: dict[str, str], order_by: str = "rank"
+) -> DataFrame:
     """For each dataset, one row per page with the 1-based row range it holds.
 
-    Row counts of all datasets come from one job (a union of counts).
+    The column ``order_by`` is not printed and takes no room on a page. Row counts of all datasets come from one job (a union of counts).
     """
     counts = reduce(
         DataFrame.unionByName,
@@ -71,7 +73,7 @@ def page_plan(spark: SparkSession, datasets: dict[str, DataFrame], titles: dict[
                 F.lit(i).alias("_pos"),
                 F.lit(name).alias("name"),
                 F.lit(titles[name]).alias("title"),
-                F.lit(rows_per_page(len(ds.columns))).alias("_per"),
+                F.lit(rows_per_page(len([c for c in ds.columns if c != order_by]))).alias("_per"),
                 "n",
             )
             for i, (name, ds) in enumerate(datasets.items())

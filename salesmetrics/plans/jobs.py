@@ -237,6 +237,16 @@ def forecast_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.forecast_chart_data(_sales(spark, data_dir), horizon=3, band=0.10)
 
 
+def monthly_target_status_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue of each region against the region's own target."""
+    return timeseries.monthly_target_status_by_region(_sales(spark, data_dir), read_table(spark, data_dir, "region_targets"))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far both revenue forecasts were off in past months, per category and months ahead."""
+    return timeseries.forecast_backtest(_sales(spark, data_dir))
+
+
 # ---------------------------------------------------------------- profiling
 
 

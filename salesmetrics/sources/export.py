@@ -187,17 +187,17 @@ def create_report_views(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _report_sizes_sql() -> str:
-    """DuckDB: (position, name, columns, rows) of every package output."""
+    """DuckDB: (position, name, printed columns, rows) of every package output."""
     ym = f"strftime({PARSED_DATE_SQL}, '%Y-%m')"
     groups = {
         "executive_summary": ("5", "1"),
         "region_summary": ("5", "(SELECT count(*) FROM (SELECT region FROM sales_data GROUP BY region))"),
         "monthly_summary": ("4", f"(SELECT count(*) FROM (SELECT {ym} FROM sales_data GROUP BY 1))"),
         "category_summary": ("4", "(SELECT count(*) FROM (SELECT category FROM sales_data GROUP BY category))"),
-        "top_products": ("7", "(SELECT least(20, count(*)) FROM (SELECT 1 FROM sales_data GROUP BY product_name, brand, category))"),
+        "top_products": ("6", "(SELECT least(20, count(*)) FROM (SELECT 1 FROM sales_data GROUP BY product_name, brand, category))"),
         "channel_payment_summary": ("5", "(SELECT count(*) FROM (SELECT 1 FROM sales_data GROUP BY sales_channel, payment_method))"),
         "city_summary": ("5", "(SELECT count(*) FROM (SELECT 1 FROM sales_data GROUP BY city, region))"),
-        "raw_sales_sample": ("13", "(SELECT least(500, count(*)) FROM sales_data)"),
+        "raw_sales_sample": ("12", "(SELECT least(500, count(*)) FROM sales_data)"),
         "schema": ("3", "22"),
     }
     return "\nUNION ALL\n".join(

@@ -9,7 +9,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ["sales_data", "sales_feed", "manual_entries", "product_catalog", "city_regions"]
+TABLES = ["sales_data", "sales_feed", "manual_entries", "product_catalog", "city_regions", "region_targets"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
