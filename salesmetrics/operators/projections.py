@@ -7,6 +7,7 @@ The lookup join broadcasts a dimension table only after checking its size.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -165,11 +166,10 @@ def parse_dates(df: DataFrame, col: str = "date", errors: str = "coerce") -> Dat
 PARSE_DATES_SQL = f"SELECT order_id, date, {PARSED_DATE_SQL} AS parsed_date FROM sales_data"
 
 
-def complete_cases(df: DataFrame) -> DataFrame:
-    """The sixteen modelling columns (date parsed), lines with none missing."""
+def complete_cases(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The sixteen modelling columns (date parsed), lines with none missing; ``keep`` names further columns."""
     cols = [parse_date("date").alias("date") if c == "date" else F.col(c) for c in MODEL_COLUMNS]
-    rows = df.select(*cols)
-    return rows.where(" AND ".join(f"{c} IS NOT NULL" for c in rows.columns))
+    return df.select(*keep, *cols).where(" AND ".join(f"{c} IS NOT NULL" for c in MODEL_COLUMNS))
 
 
 COMPLETE_CASES_SQL = (

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmetrics.operators import aggregates, features, models, profile, projections, ranking, reports, timeseries
+from salesmetrics.operators import aggregates, audit, features, models, profile, projections, ranking, reports, scoring, timeseries
 from salesmetrics.plans import dashboard, notebook
 from salesmetrics.session import work_path
-from salesmetrics.sources import export, feed, generate
+from salesmetrics.sources import cleaning, export, feed, generate, star_schema
 from salesmetrics.sources.tables import read_sales, read_table, sql_source, table_path
 
 # Cost ratio used when recomputing line prices (middle of the usual 0.55-0.75 range).
@@ -395,6 +395,32 @@ def load_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.load_sales_feed(raw, f"{out}/sales_table", f"{out}/quarantine")
 
 
+def score_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a revenue model on the sales table, then score every loaded export line with it."""
+    out = work_path(spark, "score_sales_feed")
+    scoring.save_revenue_model(_complete(spark, data_dir), f"{out}/model")
+    raw = spark.read.schema(feed.FEED_SCHEMA).parquet(table_path(data_dir, "sales_feed"))
+    lines = feed.load_sales_feed(raw, f"{out}/sales_table", f"{out}/quarantine")
+    return scoring.score_lines(lines, f"{out}/model", feed.LINE_KEYS)
+
+
+def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the sales table as facts and three dimensions; name and rows of each table."""
+    return star_schema.publish_star_schema(_sales(spark, data_dir), work_path(spark, "star_schema"))
+
+
+def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales table with repaired dates, catalogue names and no repeated lines."""
+    catalog, cities = (read_table(spark, data_dir, t) for t in ("product_catalog", "city_regions"))
+    return cleaning.clean_sales(_sales(spark, data_dir), catalog, cities, work_path(spark, "clean_sales"))
+
+
+def audit_sales_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines checked against each pricing, calendar and lookup rule, and how many break it."""
+    catalog, cities = (read_table(spark, data_dir, t) for t in ("product_catalog", "city_regions"))
+    return audit.audit_sales_rules(_sales(spark, data_dir), catalog, cities, work_path(spark, "audit_sales_rules"))
+
+
 def generate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generate 5000 seeded lines from the catalog and cities, as headed CSV."""
     out = work_path(spark, "generate_sales")

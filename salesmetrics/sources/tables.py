@@ -26,6 +26,12 @@ from salesmetrics.schema import SALES_COLUMNS, SALES_SCHEMA
 SEGMENT = "segment"
 BASE_SEGMENT = "base"
 SNAPSHOT = "snapshot"
+# Kept beside the sales columns: the file and line of an export line, the id of a form entry.
+ORIGIN_FIELDS = [
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_number", T.LongType()),
+    T.StructField("entry_id", T.LongType()),
+]
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -86,17 +92,22 @@ def write_sales_table(df: DataFrame, path: str, extra: list[str] | None = None)
     place (nothing is deleted). ``extra`` names additional columns kept beside
     the 22 sales columns (such as source file and line). Returns the snapshot.
     """
+    return write_snapshot(df.select(*(extra or []), *SALES_COLUMNS, F.lit(BASE_SEGMENT).alias(SEGMENT)), path)
+
+
+def write_snapshot(rows: DataFrame, path: str) -> str:
+    """Replace a sales table with ``rows``, which name the segment of each line; returns the snapshot."""
     target = new_version_path(path)
-    cols = [*(extra or []), *SALES_COLUMNS]
-    (
-        df.select(*cols, F.lit(BASE_SEGMENT).alias(SEGMENT))
-        .write.mode("errorifexists")
-        .partitionBy(SEGMENT)
-        .parquet(target)
-    )
+    rows.write.mode("errorifexists").partitionBy(SEGMENT).parquet(target)
     return target
 
 
+def read_stored_lines(spark: SparkSession, path: str) -> DataFrame:
+    """All lines of a sales table with their segment and what tells where they came from."""
+    schema = T.StructType([*ORIGIN_FIELDS, *SALES_SCHEMA.fields, T.StructField(SEGMENT, T.StringType())])
+    return spark.read.schema(schema).parquet(current_snapshot(spark, path))
+
+
 def append_segment(df: DataFrame, path: str, segment: str, replace_segment: bool = False) -> None:
     """Add ``df`` to the current snapshot of the sales table as segment ``segment``.
 
@@ -112,6 +123,12 @@ def append_segment(df: DataFrame, path: str, segment: str, replace_segment: bool
     writer.parquet(current_snapshot(df.sparkSession, path))
 
 
+def commit_version(spark: SparkSession, version: str) -> None:
+    """Mark a ``<prefix>=...`` folder that several writes have filled as complete."""
+    fs, marker = _fs(spark, f"{version}/_SUCCESS")
+    fs.create(marker, False).close()
+
+
 def read_sales_table(spark: SparkSession, path: str) -> DataFrame:
     """The 22 sales columns of a sales table (all segments of its current snapshot)."""
     schema = T.StructType([*SALES_SCHEMA.fields, T.StructField(SEGMENT, T.StringType())])

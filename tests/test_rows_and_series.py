@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from salesmetrics.operators import aggregates, features, profile, projections, reports, timeseries
+from salesmetrics.operators import aggregates, audit, features, profile, projections, reports, timeseries
 from salesmetrics.plans import dashboard, jobs
 from salesmetrics.sources import export, feed
 from tests.oracle import assert_same
@@ -35,12 +35,19 @@ ORDERED = [
         timeseries.MONTHLY_SATISFACTION_BY_REGION_SQL,
     ),
     ("monthly_series_by_channel", jobs.monthly_series_by_channel, timeseries.MONTHLY_SERIES_BY_CHANNEL_SQL),
+    (
+        "monthly_target_status_by_region",
+        jobs.monthly_target_status_by_region,
+        timeseries.MONTHLY_TARGET_STATUS_BY_REGION_SQL,
+    ),
+    ("forecast_backtest", jobs.forecast_backtest, timeseries.FORECAST_BACKTEST_SQL),
     ("sql_scan", jobs.sql_scan, jobs.SQL_SCAN_SQL),
     ("feed_quarantine_report", jobs.feed_quarantine_report, feed.QUARANTINE_REPORT_SQL),
     ("export_report_package", jobs.export_report_package, export.EXPORT_REPORT_PACKAGE_SQL),
     ("paged_report_package", jobs.paged_report_package, export.PAGED_REPORT_PACKAGE_SQL),
 ]
 UNORDERED = [
+    ("audit_sales_rules", jobs.audit_sales_rules, audit.AUDIT_SALES_RULES_SQL),
     ("derive_pricing", jobs.derive_pricing, projections.DERIVE_PRICING_SQL),
     ("derive_calendar", jobs.derive_calendar, projections.DERIVE_CALENDAR_SQL),
     ("seasonal_quantity", jobs.seasonal_quantity, projections.SEASONAL_QUANTITY_SQL),
