@@ -1,12 +1,15 @@
-"""Removal of passages that repeat across documents, by sorting sampled suffixes.
-
-Sorting every suffix of a corpus to find long repeats would take many times the
-corpus in memory and disk. Only suffixes at sampled positions are sorted here:
-those where a short string has the smallest hash among its neighbours. Equal
-windows of text hold the same sampled position, so every repeat of the wanted
-length shows up between two sampled suffixes, and what lies around them is
-induced from their order. Spark's external sort carries the suffix tuples, which
-spill to disk as they need to.
+"""Removal of passages that repeat across documents, by grouping sampled positions.
+
+Comparing the text at every position of a corpus would take many times the corpus
+in memory and disk. Only sampled positions are compared here: those where a short
+string has the smallest hash among its neighbours. Equal windows of text hold the
+same sampled position, so every repeat of the wanted length shows up between two
+of them.
+
+The samples are counted first. Those that occur once, by far the most, are left
+out from then on: tasks look them up in sorted arrays that they map into memory.
+The others are grouped by Spark's external sort with a hash of the text around
+them, and only where that differs are single windows compared.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmetrics.llm.language_model import HELD, PART_BYTES, look_up, merged, part_of, save_array, summed
 from salesmetrics.llm.steps import free_finished_shuffles
 from salesmetrics.llm.words import Texts, gram_hashes, span_hashes, text_slices
 from salesmetrics.session import work_path
@@ -53,13 +57,53 @@ def window_samples(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, n
     return first, np.flatnonzero(stops) + 1, least[first]
 
 
+def repeated_samples(docs: DataFrame, length: int) -> tuple[str, tuple[int, ...]]:
+    """Where the samples that occur more than once are stored as sorted arrays, and the length of each part."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 << max(0, (size // PART_BYTES).bit_length())
+    folder = work_path(docs.sparkSession, "samples")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+
+        def packed() -> pa.RecordBatch:
+            keys, often = summed(np.concatenate(held))
+            cuts = np.searchsorted(part_of(keys, parts), np.arange(parts + 1))
+            split = lambda x: [x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+            return pa.record_batch([list(range(parts)), split(keys), split(often.astype(np.uint32))], ["part", "keys", "n"])
+
+        for batch in batches:
+            for texts in text_slices(batch["text"]):
+                held.append(window_samples(texts, length)[2])
+                n += len(held[-1])
+                if n >= HELD:
+                    yield packed()
+                    held, n = [], 0
+        if n:
+            yield packed()
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, keys, n in merged(batches):
+            save_array(folder, f"samples-{part}", keys[n > 1])
+            save_array(folder, f"samples-{part}-counts", n[n > 1].astype(np.float32))
+            yield pa.record_batch([[part], [int((n > 1).sum())]], ["part", "size"])
+
+    counted = docs.select("text").mapInArrow(count, "part long, keys binary, n binary")
+    stored = counted.repartitionById(parts, F.col("part").cast("int")).mapInArrow(store, "part long, size long")
+    sizes = {r["part"]: r["size"] for r in stored.collect()}
+    return folder, tuple(sizes.get(p, 0) for p in range(parts))
+
+
 def sampled_suffixes(docs: DataFrame, length: int) -> DataFrame:
-    """(sample, context, id, start, windows): each sampled suffix with a hash of all windows around it."""
+    """(sample, context, id, start, windows): each repeated sample with a hash of all windows around it."""
+    folder, sizes = repeated_samples(docs, length)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch["text"]):
-                first, stop, sample = window_samples(texts, length)
+                found = window_samples(texts, length)
+                again = look_up(folder, "samples", sizes, found[2])[0] >= 0
+                first, stop, sample = (x[again] for x in found)
                 text = np.searchsorted(texts.offsets, first, side="right") - 1
                 context = span_hashes(texts.data, first, stop + length - 1)
                 yield pa.record_batch(
