@@ -129,7 +129,7 @@ def induced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     document holds it. While a sample has one context, the suffixes of the
     smallest document are carried over, which take less room than its text.
     """
-    names = ["id", "start", "windows", "whole"]
+    names = ["id", "start", "windows", "whole", "sample"]
     last, held, several = None, [], False  # (sample, context, smallest id); suffixes carried over; whether the last sample has more contexts
     for batch in batches:
         if not batch.num_rows:
@@ -148,13 +148,43 @@ def induced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield from held
         if new_sample.any() or shared[0]:
             held = []
-        rows = pa.record_batch([pa.array(x) for x in (id_, start, windows, whole)], names=names)
+        columns = [*(pa.array(x) for x in (id_, start, windows, whole)), pa.array(sample, mask=whole)]
+        rows = pa.record_batch(columns, names=names)
         yield rows.filter(pa.array(whole | shared[group]))
         last, several = (sample[-1], context[-1], smallest[-1]), shared[-1]
         if not several:
             held.append(rows.filter(pa.array(~whole & (group == group[-1]))))
 
 
+def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(window, id, start) with the hash of every string of ``length`` bytes in pieces (length, id, start, piece)."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        length = batch["length"][0].as_py()
+        piece = batch["piece"].cast(pa.large_binary())
+        ends = np.frombuffer(piece.buffers()[1], np.int64)[piece.offset : piece.offset + len(piece) + 1]
+        data = np.frombuffer(piece.buffers()[2], np.uint8)[ends[0] : ends[-1]]
+        n = np.diff(ends) - length + 1
+        place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        window = gram_hashes(data, length)[np.repeat(ends[:-1] - ends[0], n) + place]
+        start = np.repeat(batch["start"].to_numpy(), n) + place.astype(np.int32)
+        columns = [window.view(np.int64), np.repeat(batch["id"].to_numpy(), n), start]
+        yield pa.record_batch([pa.array(x) for x in columns], names=["window", "id", "start"])
+
+
+def joined_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, start, windows): runs of windows that follow each other, from sorted (id, start)."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        id_, start = batch["id"].to_numpy(), batch["start"].to_numpy()
+        first = np.flatnonzero(np.r_[True, (id_[1:] != id_[:-1]) | (start[1:] > start[:-1] + 1)])
+        last = np.r_[first[1:], len(start)] - 1
+        columns = [id_[first], start[first], start[last] - start[first] + np.int32(1)]
+        yield pa.record_batch([pa.array(x) for x in columns], names=["id", "start", "windows"])
+
+
 def repeated_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of sorted (window, id, start), those whose window stands in a smaller document."""
     last = None
@@ -198,36 +228,36 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         sampled_suffixes(named, length)
         .repartition(parts, "sample")
         .sortWithinPartitions("sample", "context", "id")
-        .mapInArrow(induced, "id long, start int, windows int, whole boolean")
+        .mapInArrow(induced, "id long, start int, windows int, whole boolean, sample long")
         .write.parquet(repeats)
     )
     free_finished_shuffles(spark)
     found = spark.read.parquet(repeats)
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = batch["runs"].flatten()
-            first, count = runs.field("start").to_numpy(), runs.field("windows").to_numpy()
-            ends = np.r_[0, np.cumsum(batch["runs"].value_lengths().to_numpy())]
-            for t, text in enumerate(batch["text"]):
-                a, n = first[ends[t] : ends[t + 1]], count[ends[t] : ends[t + 1]]
-                start = np.unique(np.repeat(a - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum()))
-                data = np.frombuffer(text.as_buffer(), np.uint8)
-                window = gram_hashes(data, length)[start].view(np.int64)
-                same = pa.array(np.full(len(start), batch["id"][t].as_py()), pa.int64())
-                yield pa.record_batch([pa.array(window), same, pa.array(start.astype(np.int32))], names=["window", "id", "start"])
-
-    compared = found.where("not whole").groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
-    pieces = (
+            for id_, text, runs in zip(batch["id"], batch["text"], batch["runs"]):
+                data = text.as_buffer().to_pybytes()
+                start, n, sample = (runs.values.field(c) for c in ("start", "windows", "sample"))
+                piece = [data[a : a + m + length - 1] for a, m in zip(start.to_pylist(), n.to_pylist())]
+                same = [pa.array(np.full(len(piece), x, np.int64)) for x in (length, id_.as_py())]
+                yield pa.record_batch([sample, *same, start, pa.array(piece)], names=["sample", "length", "id", "start", "piece"])
+
+    compared = found.where("not whole").groupBy("id").agg(F.collect_list(F.struct("start", "windows", "sample")).alias("runs"))
+    # Equal windows have the same sample, so they meet where the pieces are and need no shuffle of their own.
+    single = (
         named.join(compared, "id")
-        .mapInArrow(windows, "window long, id long, start int")
-        .repartition(parts, "window")
+        .mapInArrow(pieces, "sample long, length long, id long, start int, piece binary")
+        .repartition(parts, "sample")
+        .mapInArrow(windows_of, "window long, id long, start int")
         .sortWithinPartitions("window", "id")
         .mapInArrow(repeated_windows, "id long, start int")
+        .sortWithinPartitions("id", "start")
+        .mapInArrow(joined_windows, "id long, start int, windows int")
     )
-    whole = found.where("whole").select("id", "start", (F.col("start") + F.col("windows") - 1 + length).alias("end"))
     spans = (
-        whole.union(pieces.select("id", "start", F.col("start") + length))
+        found.where("whole").select("id", "start", "windows").union(single)
+        .select("id", "start", (F.col("start") + F.col("windows") - 1 + length).alias("end"))
         .groupBy("id")
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
