@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmetrics.llm.language_model import HELD, PART_BYTES, look_up, merged, part_of, save_array, summed
@@ -156,48 +156,21 @@ def induced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held.append(rows.filter(pa.array(~whole & (group == group[-1]))))
 
 
-def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(window, id, start) with the hash of every string of ``length`` bytes in pieces (length, id, start, piece)."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        length = batch["length"][0].as_py()
-        piece = batch["piece"].cast(pa.large_binary())
-        ends = np.frombuffer(piece.buffers()[1], np.int64)[piece.offset : piece.offset + len(piece) + 1]
-        data = np.frombuffer(piece.buffers()[2], np.uint8)[ends[0] : ends[-1]]
-        n = np.diff(ends) - length + 1
-        place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        window = gram_hashes(data, length)[np.repeat(ends[:-1] - ends[0], n) + place]
-        start = np.repeat(batch["start"].to_numpy(), n) + place.astype(np.int32)
-        columns = [window.view(np.int64), np.repeat(batch["id"].to_numpy(), n), start]
-        yield pa.record_batch([pa.array(x) for x in columns], names=["window", "id", "start"])
-
-
-def joined_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, start, windows): runs of windows that follow each other, from sorted (id, start)."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        id_, start = batch["id"].to_numpy(), batch["start"].to_numpy()
-        first = np.flatnonzero(np.r_[True, (id_[1:] != id_[:-1]) | (start[1:] > start[:-1] + 1)])
-        last = np.r_[first[1:], len(start)] - 1
-        columns = [id_[first], start[first], start[last] - start[first] + np.int32(1)]
-        yield pa.record_batch([pa.array(x) for x in columns], names=["id", "start", "windows"])
+def repeated_runs(pieces: DataFrame, length: int) -> DataFrame:
+    """(id, start, windows): runs of windows in ``pieces`` (sample, id, start, piece) that smaller documents hold too.
 
-
-def repeated_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of sorted (window, id, start), those whose window stands in a smaller document."""
-    last = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        window, id_, start = (batch[i].to_numpy() for i in range(3))
-        new = np.r_[last is None or window[0] != last[0], window[1:] != window[:-1]]
-        block = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
-        smallest = np.where(block >= 0, id_[block], last[1] if last else 0)
-        last = (window[-1], smallest[-1])
-        out = id_ > smallest
-        yield pa.record_batch([pa.array(id_[out]), pa.array(start[out])], names=["id", "start"])
+    Equal windows have the same sample. Pieces that are dealt by sample are
+    therefore compared where they are, and nothing is shuffled again.
+    """
+    places = F.sequence(F.lit(0), F.length("piece") - length)
+    each = pieces.select("sample", "id", "start", "piece", F.explode(places).alias("place")).select(
+        "sample", "id", (F.col("start") + F.col("place")).alias("start"), F.xxhash64(F.substr("piece", F.col("place") + 1, F.lit(length))).alias("window")
+    )
+    smallest = F.first("id").over(Window.partitionBy("sample", "window").orderBy("id"))
+    again = each.withColumn("smallest", smallest).where("id > smallest")
+    run = F.col("start") - F.row_number().over(Window.partitionBy("sample", "id").orderBy("start"))
+    runs = again.select("sample", "id", "start", run.alias("run")).groupBy("sample", "id", "run")
+    return runs.agg(F.min("start").alias("start"), F.count(F.lit(1)).cast("int").alias("windows")).select("id", "start", "windows")
 
 
 def remove_spans(text: bytes, spans: np.ndarray) -> tuple[bytes, int]:
@@ -240,21 +213,12 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
                 data = text.as_buffer().to_pybytes()
                 start, n, sample = (runs.values.field(c) for c in ("start", "windows", "sample"))
                 piece = [data[a : a + m + length - 1] for a, m in zip(start.to_pylist(), n.to_pylist())]
-                same = [pa.array(np.full(len(piece), x, np.int64)) for x in (length, id_.as_py())]
-                yield pa.record_batch([sample, *same, start, pa.array(piece)], names=["sample", "length", "id", "start", "piece"])
+                same = pa.array(np.full(len(piece), id_.as_py(), np.int64))
+                yield pa.record_batch([sample, same, start, pa.array(piece)], names=["sample", "id", "start", "piece"])
 
     compared = found.where("not whole").groupBy("id").agg(F.collect_list(F.struct("start", "windows", "sample")).alias("runs"))
-    # Equal windows have the same sample, so they meet where the pieces are and need no shuffle of their own.
-    single = (
-        named.join(compared, "id")
-        .mapInArrow(pieces, "sample long, length long, id long, start int, piece binary")
-        .repartition(parts, "sample")
-        .mapInArrow(windows_of, "window long, id long, start int")
-        .sortWithinPartitions("window", "id")
-        .mapInArrow(repeated_windows, "id long, start int")
-        .sortWithinPartitions("id", "start")
-        .mapInArrow(joined_windows, "id long, start int, windows int")
-    )
+    around = named.join(compared, "id").mapInArrow(pieces, "sample long, id long, start int, piece binary")
+    single = repeated_runs(around.repartition(parts, "sample"), length)
     spans = (
         found.where("whole").select("id", "start", "windows").union(single)
         .select("id", "start", (F.col("start") + F.col("windows") - 1 + length).alias("end"))
