@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmetrics.llm.language_model import HELD, PART_BYTES, look_up, merged, part_of, save_array, summed
+from salesmetrics.llm.language_model import PART_BYTES, look_up, part_of, save_array
 from salesmetrics.llm.steps import free_finished_shuffles
 from salesmetrics.llm.words import Texts, gram_hashes, span_hashes, text_slices
 from salesmetrics.session import work_path
@@ -29,6 +29,9 @@ from salesmetrics.session import work_path
 # Bytes of the short strings whose hashes choose the sampled positions. Longer ones are sampled
 # more densely; shorter ones recur by chance, and each such pair has to be compared by windows.
 SEED_BYTES = 20
+# Bytes of text whose positions are hashed at once, and samples that a task gathers before it passes them on.
+SLICE_BYTES = 1 << 18
+HELD = 1_000_000
 
 
 def window_samples(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,13 +70,14 @@ def repeated_samples(docs: DataFrame, length: int) -> tuple[str, tuple[int, ...]
         held, n = [], 0
 
         def packed() -> pa.RecordBatch:
-            keys, often = summed(np.concatenate(held))
+            keys = np.concatenate(held)
+            keys.sort()
+            keys = keys[np.r_[True, True, keys[2:] != keys[:-2]][: len(keys)]]  # two of a kind are enough
             cuts = np.searchsorted(part_of(keys, parts), np.arange(parts + 1))
-            split = lambda x: [x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
-            return pa.record_batch([list(range(parts)), split(keys), split(often.astype(np.uint32))], ["part", "keys", "n"])
+            return pa.record_batch([list(range(parts)), [keys[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]], ["part", "keys"])
 
         for batch in batches:
-            for texts in text_slices(batch["text"]):
+            for texts in text_slices(batch["text"], SLICE_BYTES):
                 held.append(window_samples(texts, length)[2])
                 n += len(held[-1])
                 if n >= HELD:
@@ -83,12 +87,20 @@ def repeated_samples(docs: DataFrame, length: int) -> tuple[str, tuple[int, ...]
             yield packed()
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, keys, n in merged(batches):
-            save_array(folder, f"samples-{part}", keys[n > 1])
-            save_array(folder, f"samples-{part}-counts", n[n > 1].astype(np.float32))
-            yield pa.record_batch([[part], [int((n > 1).sum())]], ["part", "size"])
-
-    counted = docs.select("text").mapInArrow(count, "part long, keys binary, n binary")
+        held: dict[int, list] = {}
+        for batch in batches:
+            for part, keys in zip(batch["part"].to_pylist(), batch["keys"]):
+                held.setdefault(part, []).append(np.frombuffer(keys.as_buffer(), np.uint64))
+        for part in sorted(held):
+            keys = np.concatenate(held.pop(part))
+            keys.sort()
+            again = keys[1:] == keys[:-1]
+            keys = keys[1:][again & ~np.r_[False, again[:-1]]]
+            save_array(folder, f"samples-{part}", keys)
+            save_array(folder, f"samples-{part}-counts", np.full(len(keys), 2, np.float32))
+            yield pa.record_batch([[part], [len(keys)]], ["part", "size"])
+
+    counted = docs.select("text").mapInArrow(count, "part long, keys binary")
     stored = counted.repartitionById(parts, F.col("part").cast("int")).mapInArrow(store, "part long, size long")
     sizes = {r["part"]: r["size"] for r in stored.collect()}
     return folder, tuple(sizes.get(p, 0) for p in range(parts))
@@ -100,7 +112,7 @@ def sampled_suffixes(docs: DataFrame, length: int) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_slices(batch["text"]):
+            for texts in text_slices(batch["text"], SLICE_BYTES):
                 found = window_samples(texts, length)
                 again = look_up(folder, "samples", sizes, found[2])[0] >= 0
                 first, stop, sample = (x[again] for x in found)
