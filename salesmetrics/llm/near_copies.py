@@ -65,7 +65,7 @@ def sketches(docs: DataFrame, id_col: str, text_col: str, words: int, full: bool
 
 
 def inverted_lists(sets: DataFrame, similarity: float) -> DataFrame:
-    """(value, node, rank): lists of retained values in which every two similar sets meet.
+    """(value, node, rank, size): lists of retained values in which every two similar sets meet.
 
     ``rank`` is how many retained values other sets have too: most in the text that
     a group of copies derives from, which therefore makes the best pivot.
@@ -87,22 +87,21 @@ def inverted_lists(sets: DataFrame, similarity: float) -> DataFrame:
         # values that no other set retains are the rarest of all
         .withColumn("n", (rarest - (kept - F.size("values"))).cast("int"))
         .where("n > 0")
-        .select("node", F.size("values").alias("rank"), F.explode(F.slice("values", 1, F.col("n"))).alias("listed"))
-        .select("node", "rank", "listed.value")
+        .select("node", "size", F.size("values").alias("rank"), F.explode(F.slice("values", 1, F.col("n"))).alias("listed"))
+        .select("node", "rank", F.col("size").cast("int").alias("size"), "listed.value")
     )
-    return listed.join(listed.groupBy("value").count().where("count > 1"), "value").select("value", "node", "rank")
+    return listed.join(listed.groupBy("value").count().where("count > 1"), "value").select("value", "node", "rank", "size")
 
 
 def estimated(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose sizes, and the sketch of whose union, allow for the similarity."""
-    a = sets.select(F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("sketch").alias("sketch_a"))
-    b = sets.select(F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("sketch").alias("sketch_b"))
+    """The pairs (a, b) the sketch of whose union allows for the similarity."""
+    a = sets.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a"))
+    b = sets.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b"))
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     both = F.array_intersect("union", F.array_intersect("sketch_a", "sketch_b"))
     return (
         pairs.join(a, "a")
         .join(b, "b")
-        .where(F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * similarity - 1e-6)
         .withColumn("union", union)
         .where(F.size(both) >= F.size("union") * (similarity - MARGIN))
         .select("a", "b")
@@ -208,11 +207,13 @@ def near_copies(
         # All members of a list are compared with its pivots. The others stay in the list for another
         # look only if it does not lie in one component then.
         part = F.pmod(F.xxhash64("node", F.lit(n)), F.lit(n))
-        pivots = lists.groupBy("value", part.alias("part")).agg(F.max(F.struct("rank", "node", "root")).alias("pivot"))
-        pivots = pivots.select("value", F.col("pivot.node").alias("a"), F.col("pivot.root").alias("root_a")).checkpoint()
+        pivots = lists.groupBy("value", part.alias("part")).agg(F.max(F.struct("rank", "node", "root", "size")).alias("pivot"))
+        pivots = pivots.select("value", *[F.col(f"pivot.{c}").alias(x) for c, x in (("node", "a"), ("root", "root_a"), ("size", "size_a"))]).checkpoint()
         pairs = (
             lists.join(pivots, "value")
             .where("root <> root_a")
+            # sets of too different sizes can't be similar; most that meet by chance go here, before their sketches are read
+            .where(F.least("size", "size_a") >= F.greatest("size", "size_a") * similarity - 1e-6)
             .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
             .distinct()
         )
@@ -227,7 +228,7 @@ def near_copies(
             lists.join(pivots.select("value", F.col("a").alias("node")), ["value", "node"], "left_anti")
             .drop("root")
             .join(roots, "node", "left")
-            .select("value", "node", "rank", F.coalesce("root", "node").alias("root"))
+            .select("value", "node", "rank", "size", F.coalesce("root", "node").alias("root"))
         )
         split = rest.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
         lists = rest.join(split.select("value"), "value", "left_semi").checkpoint()
@@ -263,8 +264,9 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     found = near_copies(keyed, words, percent, "key", "text").where("key is not null").checkpoint()
 
     def among(keys: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-        same = (F.col(id_col) == F.col("key_id")) & (F.xxhash64(text_col) == F.col("key_text"))
-        return rows.join(bounded_broadcast(keys), same, how)
+        keys = bounded_broadcast(keys)
+        same = (rows[id_col] == keys["key_id"]) & (F.xxhash64(rows[text_col]) == keys["key_text"])
+        return rows.join(keys, same, how)
 
     left = among(found.where("not kept").select("key.*").distinct(), docs, "left_anti")
     repeated = found.where("kept").groupBy("key").count().where("count > 1").select("key.*").checkpoint()
