@@ -86,8 +86,11 @@ class ImportanceModel:
         out = np.zeros(len(texts))
         for slice_ in text_slices(texts):
             key, same, other = ngram_buckets(slice_)
-            total = np.r_[0, np.cumsum(np.where(key >= 0, self.ratio[key], 0))]
-            weight = np.diff(total[slice_.offsets]) + same * self.ratio[SAME_WORD] + other * self.ratio[OTHER_WORD]
+            # each text is summed by itself, so its weight does not depend on its neighbours
+            weight, some = np.zeros(len(slice_)), np.diff(slice_.offsets) > 0
+            if some.any():
+                weight[some] = np.add.reduceat(np.where(key >= 0, self.ratio[key], 0), slice_.offsets[:-1][some])
+            weight += same * self.ratio[SAME_WORD] + other * self.ratio[OTHER_WORD]
             level = EVIDENCE_BYTES / (EVIDENCE_BYTES + np.diff(slice_.offsets))
             out[slice_.first : slice_.first + len(slice_)] = weight * level
         return out
@@ -120,7 +123,7 @@ def fit_importance(docs: DataFrame, sample: DataFrame, id_col: str, text_col: st
 
     rows = docs.join(F.broadcast(sample), docs[id_col] == sample["_id"], "left")
     counts = (
-        rows.select(docs[text_col].alias("text"), (F.col("_label") == 1).alias("good"))
+        rows.select(docs[text_col].alias("text"), (sample["_label"] == 1).alias("good"))
         .mapInArrow(count, "bucket long, raw long, target long")
         .groupBy("bucket")
         .agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))

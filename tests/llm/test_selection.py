@@ -12,6 +12,7 @@ import pytest
 from salesmetrics.llm.decontamination import drop_leaked, leaked_items
 from salesmetrics.llm.licenses import FULL_TEXTS, NOTICES, scan_licenses
 from salesmetrics.llm.mixing import mix_sources, mixed_documents
+from salesmetrics.llm.near_copies import keep_one_of_each
 from salesmetrics.llm.quality import keep_good, largest_from, resample
 from salesmetrics.llm.sharding import place_in_shards, slot_table
 from salesmetrics.llm.toxicity import score_toxicity, train_toxicity
@@ -164,3 +165,14 @@ def test_full_license_texts_and_wrapped_notices(spark):
     rows = spark.createDataFrame([(p, t) for p, (t, _, _) in files.items()], "path string, text string")
     found = {r["path"]: (r["license"], r["from_directory"]) for r in scan_licenses(rows).collect()}
     assert found == {p: (license_, above) for p, (_, license_, above) in files.items()}
+
+
+def test_choice_by_quality_does_not_depend_on_partitions(spark):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choice(["alpha", "beta", "gamma", "zz9", "qx"][i % 2 :]) for _ in range(rng.randrange(60))) for i in range(300)]
+    # columns that the stages use themselves may be in the table as well
+    docs = spark.createDataFrame([(i, t, i, str(i)) for i, t in enumerate(texts)], "doc_id long, text string, _label long, key_id string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(100)], "doc_id long, quality int")
+    found = [sorted(tuple(r) for r in keep_good(docs.repartition(n), labels).collect()) for n in (1, 7, 32)]
+    assert found[0] == found[1] == found[2] and 0 < len(found[0]) < 300
+    assert keep_one_of_each(docs).columns == docs.columns
