@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmetrics.llm.steps import free_finished_shuffles
@@ -76,7 +76,8 @@ def inverted_lists(sets: DataFrame, similarity: float) -> DataFrame:
     cut by its sketch this is exact.
     """
     values = sets.select("node", "size", F.explode("sketch").alias("value"))
-    shared = values.join(values.groupBy("value").count().where("count > 1"), "value")
+    sets_with_it = F.count(F.lit(1)).over(Window.partitionBy("value"))
+    shared = values.withColumn("count", sets_with_it).where("count > 1")
     kept = F.least("size", F.lit(SKETCH))
     rarest = (
         F.when(F.col("size") <= similarity * SKETCH, kept - F.ceil(F.col("size") * similarity - 1e-9)).otherwise(kept - SHARED) + 1
@@ -90,7 +91,7 @@ def inverted_lists(sets: DataFrame, similarity: float) -> DataFrame:
         .select("node", "size", F.size("values").alias("rank"), F.explode(F.slice("values", 1, F.col("n"))).alias("listed"))
         .select("node", "rank", F.col("size").cast("int").alias("size"), "listed.value")
     )
-    return listed.join(listed.groupBy("value").count().where("count > 1"), "value").select("value", "node", "rank", "size")
+    return listed.withColumn("count", sets_with_it).where("count > 1").select("value", "node", "rank", "size")
 
 
 def estimated(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
