@@ -10,7 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmetrics.operators import aggregates, audit, features, models, profile, projections, ranking, reports, scoring, timeseries
+from salesmetrics.operators import (
+    aggregates,
+    audit,
+    change,
+    cube,
+    demand,
+    drift,
+    features,
+    models,
+    profile,
+    projections,
+    ranking,
+    reports,
+    scoring,
+    timeseries,
+)
 from salesmetrics.plans import dashboard, notebook
 from salesmetrics.session import work_path
 from salesmetrics.sources import cleaning, export, feed, generate, star_schema
@@ -26,6 +41,10 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sales(spark, data_dir)
 
 
+def _raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(feed.FEED_SCHEMA).parquet(table_path(data_dir, "sales_feed"))
+
+
 # ---------------------------------------------------------------- reports and totals
 
 
@@ -391,16 +410,14 @@ def revenue_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw export lines into a new sales table (and quarantine)."""
     out = work_path(spark, "load_sales_feed")
-    raw = spark.read.schema(feed.FEED_SCHEMA).parquet(table_path(data_dir, "sales_feed"))
-    return feed.load_sales_feed(raw, f"{out}/sales_table", f"{out}/quarantine")
+    return feed.load_sales_feed(_raw_feed(spark, data_dir), f"{out}/sales_table", f"{out}/quarantine")
 
 
 def score_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a revenue model on the sales table, then score every loaded export line with it."""
     out = work_path(spark, "score_sales_feed")
     scoring.save_revenue_model(_complete(spark, data_dir), f"{out}/model")
-    raw = spark.read.schema(feed.FEED_SCHEMA).parquet(table_path(data_dir, "sales_feed"))
-    lines = feed.load_sales_feed(raw, f"{out}/sales_table", f"{out}/quarantine")
+    lines = feed.load_sales_feed(_raw_feed(spark, data_dir), f"{out}/sales_table", f"{out}/quarantine")
     return scoring.score_lines(lines, f"{out}/model", feed.LINE_KEYS)
 
 
@@ -421,6 +438,16 @@ def audit_sales_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_sales_rules(_sales(spark, data_dir), catalog, cities, work_path(spark, "audit_sales_rules"))
 
 
+def compare_new_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column of the new export lines is from the stored table, before they are loaded."""
+    return drift.compare_lines(_sales(spark, data_dir), feed.loadable_lines(_raw_feed(spark, data_dir)))
+
+
+def publish_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one summary that answers the dashboard's panels under any filters."""
+    return cube.publish_dashboard_cube(_sales(spark, data_dir), f"{work_path(spark, 'dashboard_cube')}/cube")
+
+
 def generate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generate 5000 seeded lines from the catalog and cities, as headed CSV."""
     out = work_path(spark, "generate_sales")
@@ -551,9 +578,18 @@ def discount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.discount_summary(_sales(spark, data_dir))
 
 
+def explain_revenue_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's monthly revenue change against the year before, by volume, list price and discount."""
+    return change.explain_revenue_change(_sales(spark, data_dir))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units of each product that every region will need in the next three months."""
+    return demand.demand_forecast(_sales(spark, data_dir))
+
+
 def feed_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw export lines, then count quarantined lines per file and failing column."""
     out = work_path(spark, "feed_quarantine_report")
-    raw = spark.read.schema(feed.FEED_SCHEMA).parquet(table_path(data_dir, "sales_feed"))
-    feed.load_sales_feed(raw, f"{out}/sales_table", f"{out}/quarantine")
+    feed.load_sales_feed(_raw_feed(spark, data_dir), f"{out}/sales_table", f"{out}/quarantine")
     return feed.quarantine_report(feed.read_quarantine(spark, f"{out}/quarantine"))

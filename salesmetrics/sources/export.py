@@ -136,7 +136,7 @@ def export_report_package(sales: DataFrame, out_dir: str) -> DataFrame:
         rows = []
         for name in PACKAGE_OUTPUTS:
             path = f"{out_dir.rstrip('/')}/{name}"
-            outputs[name].coalesce(1).write.mode("errorifexists").parquet(path)
+            outputs[name].write.mode("errorifexists").parquet(path)
             rows.append((name, title_of(name), spark.read.parquet(path).count()))
     finally:
         shared.unpersist()

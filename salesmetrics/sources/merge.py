@@ -7,6 +7,8 @@ is a new snapshot, which readers see in one step once it is complete.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ def merge_sales_feed(feed: DataFrame, table_path: str, quarantine_path: str) ->
     new = dedupe_lines(typed.where(F.col("failed_column").isNull()).drop("failed_column")).checkpoint()
 
     stored = read_stored_lines(spark, table_path)
+    read = {name for file in stored.inputFiles() for name in re.findall(f"/{SEGMENT}=([^/]+)/", file)}
     named = F.col("order_id").isNotNull()
     # lines without an order id match nothing and need not meet in one task
     others = stored.where(named).join(bounded_broadcast(new.select("order_id").distinct()), "order_id", "left_anti")
@@ -41,5 +44,5 @@ def merge_sales_feed(feed: DataFrame, table_path: str, quarantine_path: str) ->
         .unionByName(others)
         .unionByName(new.withColumn(SEGMENT, F.lit(BASE_SEGMENT)), allowMissingColumns=True)
     )
-    write_snapshot(merged, table_path)
+    write_snapshot(merged, table_path, known=read)
     return read_sales_table(spark, table_path)

@@ -10,6 +10,11 @@ append (batch or streaming micro-batch) adds its own. Readers see the union
 of the segments. Segments let a micro-batch be retried without duplication
 (it replaces only its own segment) and keep appended rows next to the ids
 they came from.
+
+Appends and replacements may run at the same time. A replacement carries over
+what was appended while it was being written, and an append that finds a newer
+snapshot afterwards adds its segment there. Whoever comes first claims the
+segment with a marker file, so it lands once.
 """
 
 from __future__ import annotations
@@ -26,6 +31,8 @@ from salesmetrics.schema import SALES_COLUMNS, SALES_SCHEMA
 SEGMENT = "segment"
 BASE_SEGMENT = "base"
 SNAPSHOT = "snapshot"
+# Writes into a snapshot that is not complete yet leave out the file that tells readers it is.
+NO_MARKER = ("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
 # Kept beside the sales columns: the file and line of an export line, the id of a form entry.
 ORIGIN_FIELDS = [
     T.StructField("file_name", T.StringType()),
@@ -84,6 +91,22 @@ def current_snapshot(spark: SparkSession, path: str) -> str:
     return latest_version(spark, path) or path
 
 
+def appended_segments(spark: SparkSession, snapshot: str) -> set[str]:
+    """Names of the segments in a snapshot folder, without the load."""
+    fs, folder = _fs(spark, snapshot)
+    names = [st.getPath().getName() for st in fs.listStatus(folder)] if fs.exists(folder) else []
+    return {n.removeprefix(f"{SEGMENT}=") for n in names if n.startswith(f"{SEGMENT}=")} - {BASE_SEGMENT}
+
+
+def carry_segments(spark: SparkSession, old: str, new: str, names: set[str]) -> None:
+    """Copy the segments ``names`` of the snapshot ``old`` that ``new`` lacks and nobody else is copying."""
+    for name in sorted(names - appended_segments(spark, new)):
+        fs, claim = _fs(spark, f"{new}/_carried/{name}")
+        if fs.createNewFile(claim):
+            rows = spark.read.parquet(f"{old}/{SEGMENT}={name}").withColumn(SEGMENT, F.lit(name))
+            rows.write.mode("append").option(*NO_MARKER).partitionBy(SEGMENT).parquet(new)
+
+
 def write_sales_table(df: DataFrame, path: str, extra: list[str] | None = None) -> str:
     """Create or replace a sales table with ``df`` as its only segment.
 
@@ -95,10 +118,21 @@ def write_sales_table(df: DataFrame, path: str, extra: list[str] | None = None)
     return write_snapshot(df.select(*(extra or []), *SALES_COLUMNS, F.lit(BASE_SEGMENT).alias(SEGMENT)), path)
 
 
-def write_snapshot(rows: DataFrame, path: str) -> str:
-    """Replace a sales table with ``rows``, which name the segment of each line; returns the snapshot."""
-    target = new_version_path(path)
-    rows.write.mode("errorifexists").partitionBy(SEGMENT).parquet(target)
+def write_snapshot(rows: DataFrame, path: str, known: set[str] | None = None) -> str:
+    """Replace a sales table with ``rows``, which name the segment of each line; returns the snapshot.
+
+    ``known`` are the appended segments that the rows replace: by default, those
+    there when the write starts. Segments appended since are carried over, once
+    before readers see the new snapshot and once after, for an append that
+    finished in between.
+    """
+    spark = rows.sparkSession
+    old, target = current_snapshot(spark, path), new_version_path(path)
+    known = appended_segments(spark, old) if known is None else known
+    rows.write.mode("errorifexists").option(*NO_MARKER).partitionBy(SEGMENT).parquet(target)
+    carry_segments(spark, old, target, appended_segments(spark, old) - known)
+    commit_version(spark, target)
+    carry_segments(spark, old, target, appended_segments(spark, old) - known)
     return target
 
 
@@ -120,7 +154,12 @@ def append_segment(df: DataFrame, path: str, segment: str, replace_segment: bool
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
         writer = writer.mode("append")
-    writer.parquet(current_snapshot(df.sparkSession, path))
+    spark = df.sparkSession
+    snapshot = current_snapshot(spark, path)
+    writer.parquet(snapshot)
+    while (newest := current_snapshot(spark, path)) != snapshot:
+        carry_segments(spark, snapshot, newest, {segment} & appended_segments(spark, snapshot))
+        snapshot = newest
 
 
 def commit_version(spark: SparkSession, version: str) -> None:
