@@ -53,6 +53,13 @@ def test_exact_copies_of_repeated_rows_and_null_ids(spark):
     assert found == {(1, 1, 2, True), (None, 1, 2, False), (None, None, 1, True)}
 
 
+def test_large_and_small_groups_of_one_length(documents):
+    texts = [*["same"] * 900, *[f"{i:04d}" for i in range(1200)], *[f"{i:04d}" for i in range(1100)]]
+    found = exact_copies(documents(texts)).groupBy("group_size", "kept").count().collect()
+    assert {tuple(r) for r in found} == {(900, True, 1), (900, False, 899), (2, True, 1100), (2, False, 1100), (1, True, 100)}
+    assert exact_copies(documents(["a"]).where("false")).count() == 0
+
+
 def test_only_compared_texts_have_a_digest(documents):
     for limit in (500_000, 0):
         found = {r["doc_id"]: r["text_sha256"] for r in exact_copies(documents(["alone", "twice", "twice"]), broadcast_groups=limit).collect()}
