@@ -8,12 +8,14 @@ the match and the longest rule wins.
 
 from __future__ import annotations
 
+import json
 import string
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmetrics.operators.projections import bounded_broadcast
+from salesmetrics.session import checkpoint_root
 
 # Host, then path, after the first "://".
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -37,7 +39,9 @@ def judge_urls(
     fits its host and all subdomains if the URL's path starts with the rule's.
     The longest rule wins; at equal length the one with the longer host, and of
     two actions for one rule ``block``. Without a rule the verdict is ``default``.
+    Null URLs and empty tables are no error.
     """
+    checkpoint_root(pages.sparkSession)
     known = (
         rules.select("host", "path", "action", F.concat("host", "path").alias("rule"))
         .where("rule is not null and host <> ''")
@@ -50,16 +54,14 @@ def judge_urls(
     shapes = [tuple(r) for r in known.select("labels", "chars").distinct().collect()]
     host, path = split_url(F.col(url_col))
     parts = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
-    expressions = [
-        F.when(
-            (F.size(F.split("host", r"\.")) >= labels) & (F.length("path") >= chars),
-            F.concat(F.substring_index("host", ".", -labels), F.substring("path", 1, chars)),
-        )
-        for labels, chars in shapes
-    ] or [F.lit(None).cast("string")]
+    # one array in the plan, whatever the number of shapes
+    asked = F.from_json(F.lit(json.dumps(shapes)), "array<array<int>>")
+    fits = lambda shape: (F.size(F.split("host", r"\.")) >= shape[0]) & (F.length("path") >= shape[1])
+    suffix = lambda shape: F.call_function("substring_index", F.col("host"), F.lit("."), -shape[0])
+    expression = lambda shape: F.concat(suffix(shape), F.substring(F.col("path"), F.lit(1), shape[1]))
     expanded = (
         parts.where("host <> ''")
-        .select("host", "path", F.explode(F.array_compact(F.array(*expressions))).alias("expression"))
+        .select("host", "path", F.explode(F.transform(F.filter(asked, fits), expression)).alias("expression"))
         .withColumn("full", F.sha2("expression", 256))
         .withColumn("short", F.substring("full", 1, SHORT_DIGITS))
     )
@@ -78,7 +80,10 @@ def judge_urls(
         .groupBy("host", "path")
         .agg(F.max(rank).alias("best"))
         .select("host", "path", "best.rule", "best.action")
+        .checkpoint()  # so that adaptive execution can split a URL that very many pages share
     )
-    return parts.join(best, ["host", "path"], "left").select(
+    # pages without a host fit no rule and need not meet in one task
+    judged = parts.where("host <> ''").join(best, ["host", "path"], "left")
+    return judged.unionByName(parts.where("host = ''"), allowMissingColumns=True).select(
         F.col("id").alias(id_col), "host", "path", "rule", F.coalesce("action", F.lit(default)).alias("verdict")
     )

@@ -131,6 +131,21 @@ def test_longest_url_rule_wins(spark):
     assert {r["verdict"] for r in judge_urls(pages, rules.where("false")).collect()} == {"allow"}
 
 
+def test_url_rules_equal_a_plain_loop(spark):
+    rng = random.Random(4)
+    hosts = ["a.org", "b.a.org", "c.b.a.org", "org", "xa.org", ""]
+    paths = ["/", "/a", "/a/b", "/a/bc", "/é/", ""]
+    rules = {(rng.choice(hosts[:5]), rng.choice(paths)): rng.choice(["allow", "block"]) for _ in range(12)}
+    urls = [rng.choice([None, "no url", f"http://{rng.choice(hosts)}{rng.choice(paths)}{rng.choice(paths)}"]) for _ in range(300)]
+    table = spark.createDataFrame([(h, p, a) for (h, p), a in rules.items()], "host string, path string, action string")
+    pages = spark.createDataFrame([*enumerate(urls)], "page_id long, url string")
+    for row in judge_urls(pages, table).collect():
+        host, path = row.host, row.path
+        fits = [(len(h + p), len(h), h + p, a) for (h, p), a in rules.items() if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        assert (row.rule, row.verdict) == (max(fits)[2:] if fits and host else (None, "allow"))
+    assert judge_urls(pages.where("false"), table).count() == 0
+
+
 def test_files_inherit_the_nearest_license(spark):
     mit, apache = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
     files = {
