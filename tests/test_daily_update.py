@@ -33,7 +33,7 @@ def test_daily_update_can_run_again(spark, odd_dir, scratch):
 
 
 def held_back(df, marker):
-    """``df``, whose tasks wait until the file ``marker`` exists."""
+    """``df`` from a single task, which waits until the file ``marker`` exists and leaves room for other jobs."""
 
     def wait(batches):
         for _ in range(600):
@@ -42,7 +42,7 @@ def held_back(df, marker):
             time.sleep(0.1)
         yield from batches
 
-    return df.mapInArrow(wait, df.schema)
+    return df.coalesce(1).mapInArrow(wait, df.schema)
 
 
 @pytest.mark.parametrize("slow", ["load", "append"])
