@@ -9,7 +9,7 @@ import re
 import pyarrow as pa
 
 from salesmetrics.llm.exact_copies import exact_copies
-from salesmetrics.llm.near_copies import keep_one_of_each, near_copies
+from salesmetrics.llm.near_copies import inverted_lists, keep_one_of_each, near_copies
 from salesmetrics.llm.repeated_text import induced, remove_repeats
 
 ODD = [None, "", " \t\n", "one", "one", "One two", "one  two", "é à ü", "a b " * 3000]
@@ -157,3 +157,12 @@ def test_sorted_suffixes_may_be_split_anywhere():
 def test_empty_tables(documents):
     none = documents([]).where("false")
     assert exact_copies(none).count() == near_copies(none).count() == keep_one_of_each(none).count() == remove_repeats(none).count() == 0
+
+
+def test_sets_of_unlike_sizes_are_not_listed_for_common_values(spark):
+    common = list(range(40))
+    # made-up sketches: the first two sets may be similar, the third is far too large for that
+    rows = [(1, 100, common + [101, 102]), (2, 110, common + [103, 104]), (3, 900, common + [105, 106])]
+    sets = spark.createDataFrame(rows, "node long, size long, sketch array<long>")
+    assert {r["node"] for r in inverted_lists(sets, 0.8).collect()} == {1, 2}
+    assert inverted_lists(sets.where("node <> 2"), 0.8).count() == 0
