@@ -156,3 +156,11 @@ def test_text_comes_back_from_csv_as_it_was(spark, scratch):
     made.write.options(**options).csv(f"{scratch}/csv")
     loaded = feed.load_headed_csv(spark, f"{scratch}/csv", f"{scratch}/sales", f"{scratch}/failed")
     assert Counter(r.product_name for r in loaded.collect()) == Counter(t or None for t in texts)
+
+
+def test_each_csv_record_is_parsed_once(spark, scratch):
+    lines(spark, {"product_name": "Kettle", "revenue": 5.0}).write.option("header", True).csv(f"{scratch}/csv")
+    typed = feed.type_feed(feed.read_headed_csv(spark, f"{scratch}/csv"), ["file_name", "raw"])
+    for wanted in ("failed_column is null", "failed_column is not null"):
+        plan = typed.where(wanted)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_csv(") == 1
