@@ -26,34 +26,63 @@ NAMES = ["file", "block", "record", "piece", "first"]
 
 
 def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Records and pieces from (file, block, inside, value), lines in order; ``inside``: the block begins in a field."""
-    at, held, later, odd, first = None, [], False, False, False
+    """Records and pieces from (file, block, inside, value), lines in order; ``inside``: the block begins in a field.
+
+    Lines that are records by themselves are passed on in bulk; only the others are looked at one by one.
+    """
+    last, open_after = None, False
+    at, held, later, first = None, [], False, False
     out: list[tuple] = []
 
     def close(piece: int) -> None:
-        nonlocal held, later, first
+        nonlocal held
         out.append((*at, "\n".join(held), piece, first))
-        held, later, first = [], False, False
+        held = []
+
+    def pieces() -> pa.RecordBatch:
+        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), TYPES)], NAMES)
 
     for batch in batches:
+        n = batch.num_rows
+        if not n:
+            continue
         file, block, inside, value = batch.columns
-        quotes = pc.bit_wise_and(pc.count_substring(value, '"'), 1)
-        places = zip(file.to_pylist(), block.to_pylist())
-        for place, start, text, odd_quotes in zip(places, inside.to_pylist(), value.to_pylist(), np.asarray(quotes)):
-            if place != at:
-                if held:
-                    close(LATER if later else BEGUN)
-                at, odd, later, first = place, start, start, place[1] == 0
+        codes, number = file.dictionary_encode().indices.to_numpy(), block.to_numpy()
+        begins = np.ones(n, bool)  # the first line of a block
+        begins[1:] = (codes[1:] != codes[:-1]) | (number[1:] != number[:-1])
+        begins[0] = (file[0].as_py(), block[0].as_py()) != last
+        odd = pc.bit_wise_and(pc.count_substring(value, '"'), 1).to_numpy().astype(np.int64)
+        starts = np.flatnonzero(begins | (np.arange(n) == 0))
+        state = inside.to_numpy(zero_copy_only=False)[starts]
+        if not begins[0]:
+            state[0] = open_after
+        quotes = np.cumsum(odd)
+        block_of = np.searchsorted(starts, np.arange(n), side="right") - 1
+        after = (quotes - (quotes - odd)[starts][block_of] + state[block_of]) % 2 == 1
+        before = after ^ (odd == 1)
+        last, open_after = (file[n - 1].as_py(), block[n - 1].as_py()), bool(after[-1])
+
+        header = begins & (number == 0)
+        whole = ~before & ~after
+        alone = pa.record_batch([file, block, value, pa.array(np.full(n, WHOLE, np.int32)), pa.array(header)], NAMES)
+        yield alone.filter(pa.array(whole))
+        rest = np.flatnonzero(~whole)
+        lines = batch.take(pa.array(rest))
+        places = zip(lines.column(0).to_pylist(), lines.column(1).to_pylist())
+        for i, place, text in zip(rest.tolist(), places, lines.column(3).to_pylist()):
+            if held and place != at:
+                close(LATER if later else BEGUN)
+            if not held:
+                at, later, first = place, bool(before[i]), bool(header[i])
             held.append(text)
-            odd ^= bool(odd_quotes)
-            if not odd:
+            if not after[i]:
                 close(LATER if later else WHOLE)
         if out:
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), TYPES)], NAMES)
+            yield pieces()
             out = []
     if held:
         close(LATER if later else BEGUN)
-        yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), TYPES)], NAMES)
+        yield pieces()
 
 
 def csv_records(spark: SparkSession, path: str) -> DataFrame:

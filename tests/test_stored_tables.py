@@ -164,3 +164,11 @@ def test_each_csv_record_is_parsed_once(spark, scratch):
     for wanted in ("failed_column is null", "failed_column is not null"):
         plan = typed.where(wanted)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("from_csv(") == 1
+
+
+def test_a_filter_on_failed_lines_types_each_field_once(spark):
+    raw = spark.createDataFrame([], feed.FEED_SCHEMA)
+    # text is matched and cast once in the projection, whatever is filtered afterwards
+    typed = feed.type_feed(raw.hint("rebalance"))
+    casts = [t._jdf.queryExecution().optimizedPlan().toString().count("try_cast(") for t in (typed, typed.where("failed_column is null"))]
+    assert casts[0] == casts[1]
