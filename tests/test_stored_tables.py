@@ -9,6 +9,7 @@ from collections import Counter
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from salesmetrics.operators import audit, models, projections, scoring
@@ -46,6 +47,24 @@ def test_merge_replaces_by_order_id_and_keeps_the_rest(spark, scratch):
     assert read_sales_table(spark, table).count() == sum(want.values())
 
 
+def test_a_merge_sorts_neither_the_load_nor_the_lines_that_a_task_reads(spark, scratch, monkeypatch):
+    write_sales_table(lines(spark, {"order_id": "A"}, {"order_id": "B"}), f"{scratch}/sales")
+    raw = spark.createDataFrame([("f", 2, "A"), ("f", 3, "C")], "file_name string, line_number long, order_id string")
+    raw = raw.select("*", *[F.lit(None).cast("string").alias(c) for c in SALES_COLUMNS if c != "order_id"])
+    plan = feed.dedupe_lines(raw)._jdf.queryExecution().sparkPlan().toString()
+    assert "Sort" not in plan[plan.index("Exchange"):]
+
+    dealt, deal = [], DataFrameWriter.partitionBy  # a write to several folders sorts its rows
+
+    def noted(writer, *columns):
+        dealt.append(writer._df.where("segment = 'base'").count())
+        return deal(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", noted)
+    merged = merge.merge_sales_feed(raw, f"{scratch}/sales", f"{scratch}/failed")
+    assert sorted(r.order_id for r in merged.collect()) == ["A", "B", "C"] and set(dealt) == {0}
+
+
 def plainly_cleaned(rows, names):
     normal = lambda text: " ".join(text.split()).lower()
     listed = {c: {} for c in names}
