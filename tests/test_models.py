@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -147,3 +149,18 @@ def test_forest_does_not_depend_on_how_rows_arrive(spark, small_dir):
         found.append(sorted(r["predicted"] for r in models.predict(fitted, test).collect()))
         train.unpersist()
     assert found[0] == found[1]
+
+
+def test_models_are_fitted_at_once(standardized, monkeypatch):
+    met = Barrier(2, timeout=30)
+
+    class Waiting:
+        def transform(self, rows):
+            return rows.withColumn("prediction", F.lit(0.0))
+
+    def fit(name, train):
+        met.wait()  # ends only if the other fit has begun as well
+        return Waiting()
+
+    monkeypatch.setattr(models, "fit_model", fit)
+    assert list(models.fit_models(standardized, ["one", "two"], []).predictions) == ["one", "two"]
